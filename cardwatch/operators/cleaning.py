@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.hashing import stable_choice
-from cardwatch.operators.relational import mode_table, value_counts
+from cardwatch.operators.relational import attach_totals, mode_table, value_counts
 
 
 def bucket_rare(df: DataFrame, col: str, min_count: int, other: int = -1) -> DataFrame:
@@ -85,8 +85,7 @@ def fill_mode(df: DataFrame, col: str, source: DataFrame | None = None) -> DataF
     they are.
     """
     src = df if source is None else source
-    mode = mode_table(src, col, None, "_fill").select(F.lit(0).alias("_k"), "_fill")
-    joined = df.withColumn("_k", F.lit(0)).join(F.broadcast(mode), "_k", "left")
+    joined = attach_totals(df, mode_table(src, col, None, "_fill").select("_fill"))
     filled = F.coalesce(F.col(col), F.col("_fill"))
     return joined.select(*[filled.alias(c) if c == col else F.col(c) for c in df.columns])
 

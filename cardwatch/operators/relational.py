@@ -45,6 +45,16 @@ def attach(df: DataFrame, stats: DataFrame, on: Sequence[str] | str) -> DataFram
     return df.join(stats, _cols(on), "left")
 
 
+def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the columns of a table of at most one row (such as grand totals) to every row.
+
+    The one-row side is broadcast and matched on a constant key with a left
+    join, so an empty side leaves every row with nulls instead of no rows.
+    """
+    one = totals.select(F.lit(0).alias("_k"), *totals.columns)
+    return df.withColumn("_k", F.lit(0)).join(F.broadcast(one), "_k", "left").drop("_k")
+
+
 def value_counts(df: DataFrame, col: str, count_col: str = "n") -> DataFrame:
     """Frequency of each non-null value of ``col``."""
     return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
