@@ -23,12 +23,12 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if hasattr(v, "item"):
-        v = v.item()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
+    if hasattr(v, "ndim") and v.ndim > 0:
         return tuple(_norm(x) for x in v.tolist())
+    if hasattr(v, "item"):
+        v = v.item()
     return v
 
 
