@@ -17,13 +17,15 @@ from cardwatch.functions.hashing import stable_choice
 from cardwatch.operators.relational import attach_totals, mode_table, value_counts
 
 
-def bucket_rare(df: DataFrame, col: str, min_count: int, other: int = -1) -> DataFrame:
+def bucket_rare(df: DataFrame, col: str, min_count: int, other: int = -1,
+                source: DataFrame | None = None) -> DataFrame:
     """Recode values of ``col`` seen strictly fewer than ``min_count`` times to ``other``.
 
-    Counts are over the non-null values of ``df``; null stays null.
+    Counts are over the non-null values of ``source`` (default ``df``); null
+    stays null.
     """
     rare = (
-        value_counts(df, col, "_n")
+        value_counts(df if source is None else source, col, "_n")
         .where(F.col("_n") < min_count)
         .select(F.col(col).alias("_rare_value"), F.lit(True).alias("_rare"))
     )
@@ -32,16 +34,19 @@ def bucket_rare(df: DataFrame, col: str, min_count: int, other: int = -1) -> Dat
     return out.select(*[recoded.alias(c) if c == col else F.col(c) for c in df.columns])
 
 
-def bucket_rare_within(df: DataFrame, col: str, by: str, min_share: float) -> DataFrame:
+def bucket_rare_within(df: DataFrame, col: str, by: str, min_share: float,
+                       source: DataFrame | None = None) -> DataFrame:
     """Recode a value of ``col`` holding under ``min_share`` of its group's rows
     to the group's 'other' code ``-by - 1``.
 
-    Shares are over rows where both ``col`` and ``by`` are non-null; other
-    rows are unchanged.  The pair counts are aggregated, then group totals are
-    taken over that small table with a second aggregation.
+    Shares are over rows of ``source`` (default ``df``) where both ``col`` and
+    ``by`` are non-null; other rows are unchanged.  The pair counts are
+    aggregated, then group totals are taken over that small table with a
+    second aggregation.
     """
+    src = df if source is None else source
     pairs = (
-        df.where(F.col(col).isNotNull() & F.col(by).isNotNull())
+        src.where(F.col(col).isNotNull() & F.col(by).isNotNull())
         .groupBy(by, col)
         .agg(F.count(F.lit(1)).alias("_pair_n"))
     )

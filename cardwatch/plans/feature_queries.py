@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cardwatch import schema as S
 from cardwatch.operators import features as FE
 from cardwatch.operators.relational import attach
-from cardwatch.plans.transactions import clean_inputs, featurize, load_inputs, union_all
+from cardwatch.plans.transactions import clean_inputs, featurize, load_inputs, union_all, write_table
+from cardwatch.session import new_run_dir
 
 KEYS = [S.SPLIT, S.KEY]
 
@@ -133,6 +134,12 @@ def described_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*KEYS, "same_cano_mcc_count", "same_cano_city_count", "same_cano_country_count")
 
 
-def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned transactions of all three files with the thirty features."""
-    return featurize(clean_inputs(load_inputs(spark, data_dir)))
+def transaction_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned transactions of all three files with the thirty features.
+
+    The cleaned table is written first, so the feature plan starts from
+    stored rows; the feature table is written beside it.
+    """
+    path = out_dir or new_run_dir(spark, "transaction_features")
+    cleaned = write_table(clean_inputs(load_inputs(spark, data_dir)), f"{path}/cleaned")
+    return write_table(featurize(cleaned), f"{path}/features")

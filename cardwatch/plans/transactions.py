@@ -85,16 +85,23 @@ def clean(rows: DataFrame, held: DataFrame | None = None, seed: int = 0) -> Data
     7. missing entry modes take a seeded draw from 4, 5 and 8;
     8. missing flags become true.
 
-    Steps 1 and 2 both aggregate the raw rows; steps 5 and 6 aggregate the
-    rows left after step 3.
+    No step changes a column an earlier step's aggregate reads, except the
+    city recode that the city mode of step 6 must see.  So every aggregate is
+    taken straight from the raw rows (steps 1, 2) or from the rows kept by
+    step 3 (steps 5, 6), and the plan reads the input a fixed number of
+    times instead of twice per step.  Dropping before recoding keeps the
+    same rows, since recoding never turns a value null.
     """
-    out = C.bucket_rare(rows, "mcc", S.RARE_MCC_MIN_COUNT, S.RARE_MCC)
-    out = C.bucket_rare_within(out, "scity", "stocn", S.RARE_CITY_MIN_SHARE)
-    out = C.drop_incomplete(out, ["mcc", "stocn"], F.col(S.SPLIT) == "train")
+    train = F.col(S.SPLIT) == "train"
+    kept = C.drop_incomplete(rows, ["mcc", "stocn"], train)
+    out = C.bucket_rare(kept, "mcc", S.RARE_MCC_MIN_COUNT, S.RARE_MCC, source=rows)
+    out = C.bucket_rare_within(out, "scity", "stocn", S.RARE_CITY_MIN_SHARE, source=rows)
     out = C.fill_constant(out, {"stscd": S.MISSING_STATUS})
-    out = C.fill_mode(out, "hcefg")
-    out = C.fill_group_mode(out, "csmcu", "stocn")
-    out = C.fill_group_mode(out, "scity", "stocn")
+    out = C.fill_mode(out, "hcefg", source=kept)
+    out = C.fill_group_mode(out, "csmcu", "stocn", source=kept)
+    kept_cities = C.bucket_rare_within(kept.select("stocn", "scity"), "scity", "stocn",
+                                       S.RARE_CITY_MIN_SHARE, source=rows)
+    out = C.fill_group_mode(out, "scity", "stocn", source=kept_cities)
     out = C.fill_random(out, "etymd", S.ENTRY_MODE_CHOICES, S.KEY, seed)
     out = C.fill_flags(out, S.FLAGS, True)
     if held is not None:
