@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from cardwatch import schema as S
 from cardwatch.functions.parse import (
+    FALSE_TEXT,
+    TRUE_TEXT,
     clean_text,
     parse_double_text,
     parse_flag_text,
@@ -56,47 +58,44 @@ def conform_feed(feed: DataFrame, missing_flag: bool | None = True) -> DataFrame
     )
 
 
-def _field_fails(name: str) -> Column:
-    """True when the field holds text that is not missing yet does not parse."""
-    given = clean_text(name).isNotNull()
-    if name in S.IDENTIFIERS:
-        return given & (F.length(clean_text(name)) > MAX_IDENTIFIER_LENGTH)
-    if name in S.FLAGS:
-        return given & parse_flag_text(name, None).isNull()
-    return given & parse_field(name).isNull()
-
-
-def failure_reason(feed: DataFrame) -> Column:
-    """First failing check of a raw feed line, or null when the line passes.
-
-    ``missing_key``: no key; ``bad_day``/``bad_time``: day or clock missing or
-    not an integer; ``bad_value``: any other field with text that does not
-    parse as its type, or an identifier longer than 64 characters.
-    """
-    other = [n for n in S.SOURCE_NAMES if n not in ("locdt", "loctm")]
-    bad_value = F.lit(False)
-    for n in other:
-        bad_value = bad_value | _field_fails(n)
-    return (
-        F.when(parse_identifier_text("txkey").isNull(), F.lit("missing_key"))
-        .when(parse_int_text("locdt").isNull(), F.lit("bad_day"))
-        .when(parse_int_text("loctm").isNull(), F.lit("bad_time"))
-        .when(bad_value, F.lit("bad_value"))
-    )
-
-
 def check_feed(feed: DataFrame, missing_flag: bool | None = True) -> DataFrame:
     """Raw lines with a ``reason`` column and the typed fields side by side.
 
-    Typed fields are prefixed ``t_`` so both the raw text (for quarantine)
-    and the parsed values (for the typed table) stay available in one pass.
+    Each field is trimmed and parsed once (typed fields are prefixed ``t_``);
+    the first failing check is then read from those columns:
+    ``missing_key`` (no key), ``bad_day``/``bad_time`` (day or clock missing
+    or not an integer), ``bad_value`` (any other field with text that does
+    not parse as its type, or an identifier longer than 64 characters).
+    The raw text stays for the quarantine table.
     """
-    return feed.select(
+    parsed = feed.select(
         *[F.col(m) for m in META],
         *[F.col(n) for n in S.SOURCE_NAMES],
-        failure_reason(feed).alias("reason"),
+        *[clean_text(n).alias(f"c_{n}") for n in S.SOURCE_NAMES],
         *[parse_field(n, missing_flag).alias(f"t_{n}") for n in S.SOURCE_NAMES],
     )
+    bad_value = F.lit(False)
+    for n in S.SOURCE_NAMES:
+        if n in ("locdt", "loctm"):
+            continue
+        given = F.col(f"c_{n}").isNotNull()
+        if n in S.IDENTIFIERS:
+            fails = given & (F.length(F.col(f"c_{n}")) > MAX_IDENTIFIER_LENGTH)
+        elif n in S.FLAGS:
+            fails = given & ~F.lower(F.col(f"c_{n}")).isin(*TRUE_TEXT, *FALSE_TEXT)
+        else:
+            fails = given & F.col(f"t_{n}").isNull()
+        bad_value = bad_value | fails
+    reason = (
+        F.when(F.col("t_txkey").isNull(), F.lit("missing_key"))
+        .when(F.col("t_locdt").isNull(), F.lit("bad_day"))
+        .when(F.col("t_loctm").isNull(), F.lit("bad_time"))
+        .when(bad_value, F.lit("bad_value"))
+    )
+    return parsed.select(
+        *[F.col(m) for m in META], *[F.col(n) for n in S.SOURCE_NAMES], reason.alias("reason"),
+        *[F.col(f"t_{n}") for n in S.SOURCE_NAMES],
+    )
 
 
 def passing_rows(checked: DataFrame) -> DataFrame:
