@@ -81,3 +81,16 @@ def test_small_two_stage_laws(spark, sf001, tmp_path):
     # Saved models are reused: a second call loads rather than refits.
     again = MQ.fit_stage(spark, run, "stage1", rows.where(F.col("role") == "train"), MQ.NUMERIC_FULL, SMALL)
     assert set(again) == set(first)
+
+
+def test_two_stage_reports_roles(spark, odd, tmp_path):
+    """Unlabelled rows of the training file are scored by the second stage as test rows."""
+    out = MQ.two_stage(spark, odd, str(tmp_path / "run"), SMALL).persist()
+    rows = MQ._full_inputs(spark, odd, str(tmp_path / "run"))
+    expected = {r.role: r["count"] for r in rows.where(F.col("role").isin("val", "test")).groupBy("role").count().collect()}
+    got = {r.split: r["count"] for r in out.groupBy("split").count().collect()}
+    assert got == expected
+    assert rows.where((F.col("role") == "test") & (F.col("split") == "train")).count() > 0
+    assert out.select("txkey").distinct().count() == out.count()
+    votes = F.col("vote_shallow") + F.col("vote_medium") + F.col("vote_deep")
+    assert out.where(F.col("pred") != (votes >= 2).cast("int")).count() == 0
