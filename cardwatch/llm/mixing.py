@@ -86,7 +86,7 @@ def block_draws(targets: DataFrame, block_words: int, shard_blocks: int = 1024,
     order, a new one each time all blocks are used, so no block is repeated before every other."""
     spark = targets.sparkSession
     blocks = F.ceil(F.col("source_size") / block_words)
-    draws = F.coalesce(F.round(F.col("target") * blocks / F.col("source_size")), F.lit(0)).cast("long")
+    draws = F.coalesce(F.round(F.col("target") * blocks / F.nullif("source_size", F.lit(0))), F.lit(0)).cast("long")
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     plan = targets.select(key.alias("source_key"), blocks.alias("blocks"), draws.alias("draws")).where("draws > 0")
     everyone = Window.partitionBy()
@@ -124,8 +124,9 @@ def taken_blocks(placed: DataFrame, draws: DataFrame, block_words: int) -> DataF
     ).fillna(0, ["times"])
 
 
-def _sized(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64("text").alias("tie"))
+def _sized(docs: DataFrame, *more: Column) -> DataFrame:
+    tie = F.xxhash64("text").alias("tie")
+    return docs.select("doc_id", "source", word_count("text").alias("size"), tie, *more)
 
 
 def mix_report(docs: DataFrame, block_words: int = 128, seed: int = 0) -> DataFrame:
@@ -155,7 +156,7 @@ def mixed_documents(docs: DataFrame, block_words: int = 128, seed: int = 0) -> D
     are left out, and so are those without words."""
     targets = source_targets(_sized(docs))
     draws = block_draws(targets, block_words, seed=seed)
-    rows = docs.withColumn("size", word_count("text")).withColumn("tie", F.xxhash64("text"))
+    rows = _sized(docs, F.struct("*").alias("row"))
     key = ["source_key", "segment", "place"]
     taken = taken_blocks(placed_documents(_sized(docs)), draws, block_words).where("times > 0")
     counts = taken.groupBy(*key).agg(
@@ -163,11 +164,13 @@ def mixed_documents(docs: DataFrame, block_words: int = 128, seed: int = 0) -> D
         F.max("times").alias("most"), F.min("times").alias("least"), F.sum("words").alias("words"),
     )
     chosen = placed_documents(rows).join(counts, key).withColumn("turn", F.explode(F.sequence(F.lit(1), "most")))
-    parts = F.split(F.ltrim("text"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    parts = F.split(F.ltrim("row.text"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     block = lambda i: F.floor((F.col("start") + i) / block_words)
     part = F.array_join(
         F.filter(parts, lambda _, i: F.coalesce(F.col("times")[block(i)], F.lit(0)) >= F.col("turn")), ""
     )
     whole = (F.col("words") == F.col("size")) & (F.col("least") >= F.col("turn"))
-    text = F.when(whole, F.col("text")).otherwise(part)
-    return chosen.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    text = F.when(whole, F.col("row.text")).otherwise(part)
+    return chosen.select("row.*", text.alias("_mixed")).withColumns(
+        {"text": F.col("_mixed"), "n_chars": F.length("_mixed").cast("long")}
+    ).select(docs.columns)

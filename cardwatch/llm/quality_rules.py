@@ -90,7 +90,7 @@ def ngram_model(docs: DataFrame, labels: DataFrame, max_trusted: int = 20_000) -
     return np.log(target / raw).to_numpy()
 
 
-def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = -0.35) -> DataFrame:
+def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = -0.15) -> DataFrame:
     """One row per document: its counts, whether the base rules fail it, and whether to keep it.
 
     A text fails the base rules with fewer than 20 words, or when over 30% of its words lie in

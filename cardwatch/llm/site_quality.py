@@ -63,7 +63,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
     def signals(texts: pd.Series) -> pd.Series:
         return pd.Series([text_signals(t or "") for t in texts])
 
-    known = docs.join(F.broadcast(sample), "doc_id").select(signals("text").alias("signals"), "quality").toPandas()
+    known = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(signals("text").alias("signals"), "quality").toPandas()
     if known["quality"].nunique() < 2:
         return QualityModel(np.zeros(10), 0.5)
     weights = fit_logistic(np.array(known["signals"].to_list()), known["quality"].to_numpy(), ridge=0.1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -115,8 +116,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000,
     Log-odds compare a word's share in toxic and in clean texts. The Dirichlet prior gives each
     word half a count and a thousandth of its count in the whole corpus, which draws rare words
     towards neutral. Words whose log-odds lie at least ``min_z`` deviations above 0 are kept, the
-    clearest ``max_words`` at most, with one deviation taken off. A fifth of the sample has no part
-    in that; on it the evidence is calibrated to a probability."""
+    clearest ``max_words`` at most, with one deviation taken off, if they are then still more than
+    twice as common in toxic texts. A fifth of the sample has no part in that; on it the evidence is
+    calibrated to a probability."""
     sample = labelled_sample(labels.where(~held_out("doc_id")), "doc_id", "toxic", max_labelled)
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     counts = word_counts(docs, sample.where(fold != 4)).checkpoint()
@@ -128,7 +130,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000,
     spread = F.sqrt(1 / (distinct + prior) + 1 / (F.col("clean") + prior))
     lexicon = (
         counts.where("toxic > 0").select("word", "clean", odds.alias("odds"), spread.alias("spread"))
-        .where(F.col("odds") >= min_z * F.col("spread")).orderBy(F.desc(F.col("odds") / F.col("spread")), "word")
+        .where((F.col("odds") >= min_z * F.col("spread")) & (F.col("odds") - F.col("spread") > math.log(2)))
+        .orderBy(F.desc(F.col("odds") / F.col("spread")), "word")
         .limit(max_words).toPandas()
     )
     scores = (lexicon["odds"] - lexicon["spread"]).to_numpy()
@@ -136,7 +139,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000,
     rates = (lexicon["clean"].to_numpy() + 0.5) / (total.clean + 1)
     model.scale = chance_scale(scores, rates, model.gap)
 
-    known = docs.join(F.broadcast(sample.where(fold == 4)), "doc_id").select(
+    known = docs.select("doc_id", "text").join(F.broadcast(sample.where(fold == 4)), "doc_id").select(
         _evidence(model, F.col("text")).alias("evidence"), "toxic"
     ).toPandas()
     if known["toxic"].nunique() == 2:
