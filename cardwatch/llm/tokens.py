@@ -1,54 +1,57 @@
 """Token counts of whole texts, and packing of documents into power-of-two sequences.
 
-Both encode with a vocabulary file of the ``tokenizers`` library. The file's path must be readable
-on every executor. A text is cut into pieces where white space follows other characters. The
-supported vocabularies never form a token across such a place, so the pieces' ids, put together,
-are the ids of the whole text. Words repeat, so each worker remembers the ids of recent pieces and
-encodes only new ones, in batches of bounded size.
+Both read a vocabulary file of the ``tokenizers`` library, whose path must be readable on every
+executor.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 # The characters that the vocabularies' own split patterns take as white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _BATCH_CHARS = 1 << 20
 _REMEMBERED = 200_000
+# How byte-level vocabularies split a text before they join bytes.
+_BYTE_LEVEL_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 
 
-class PieceEncoder:
-    """Encodes texts piece by piece and remembers what ``value`` keeps of each piece's encoding."""
+class LengthEncoder:
+    """Counts tokens piece by piece.
 
-    def __init__(self, path: str, value) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        from tokenizers import Tokenizer
+    A text is cut where white space follows other characters. No token crosses such a place, so the
+    pieces' lengths add up to the whole text's. Words repeat, so recent pieces' lengths are
+    remembered and only new pieces are encoded, in batches of bounded size."""
 
+    def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._value = value
-        self._known: dict[str, object] = {}
+        self._known: dict[str, int] = {}
 
-    def pieces(self, text: str) -> list[object]:
-        """The remembered value of each piece of ``text``, in order."""
-        found = _PIECE.findall(text)
+    def count(self, text: str) -> int:
+        pieces = _PIECE.findall(text)
         if len(self._known) > _REMEMBERED:
             self._known.clear()
-        for batch in _batches(set(found).difference(self._known)):
+        for batch in _batches(set(pieces).difference(self._known)):
             codes = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            self._known.update(zip(batch, map(self._value, codes)))
-        return [self._known[p] for p in found]
+            self._known.update(zip(batch, map(len, codes)))
+        return sum(map(self._known.__getitem__, pieces))
 
 
 def _batches(pieces: Iterable[str]) -> Iterator[list[str]]:
@@ -64,14 +67,29 @@ def _batches(pieces: Iterable[str]) -> Iterator[list[str]]:
         yield batch
 
 
-@lru_cache(maxsize=4)
-def _length_encoder(path: str) -> PieceEncoder:
-    return PieceEncoder(path, len)
+_length_encoder = lru_cache(maxsize=4)(LengthEncoder)
 
 
 @lru_cache(maxsize=4)
-def _id_encoder(path: str) -> PieceEncoder:
-    return PieceEncoder(path, lambda code: code.ids)
+def byte_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary in ``path`` for ``tiktoken``, which encodes it several times faster.
+
+    The ids are the same because the file numbers its merged tokens in the order of their merges;
+    other files are refused."""
+    with open(path, encoding="utf-8") as file:
+        found = json.load(file)
+    vocabulary, merges = found["model"]["vocab"], found["model"]["merges"]
+    special = {t["content"]: t["id"] for t in found["added_tokens"]}
+    # Byte-level files write printable bytes as themselves and the others as characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)) - set(printable))
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    joined = ["".join(m if isinstance(m, list) else m.split(" ")) for m in merges]
+    ordered = [vocabulary[t] for t in joined]
+    if found["pre_tokenizer"]["type"] != "ByteLevel" or found["normalizer"] or ordered != sorted(ordered):
+        raise ValueError(f"{path} is not a byte-level vocabulary numbered by merges")
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding(path, pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_count(text: F.Column, vocabulary: str) -> F.Column:
@@ -82,7 +100,7 @@ def token_count(text: F.Column, vocabulary: str) -> F.Column:
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
         encoder = _length_encoder(vocabulary)
-        return pd.Series([sum(encoder.pieces(t)) if t else 0 for t in texts], dtype="int64")
+        return pd.Series([encoder.count(t) if t else 0 for t in texts], dtype="int64")
 
     return count(text)
 
@@ -115,11 +133,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, max_length: int = 1024, end
         raise ValueError("max_length must be a power of two")
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _id_encoder(vocabulary)
+        encoding = byte_encoding(vocabulary)
         for frame in frames:
             rows, held = [], 0
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.fromiter(chain(chain.from_iterable(encoder.pieces(text or "")), (end_id,)), dtype="<u4")
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 for start, length in binary_pieces(len(ids), max_length):
                     rows.append((doc_id, start, length, ids[start:start + length].tobytes(), len(ids)))
                 held += len(ids)
