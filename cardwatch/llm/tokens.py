@@ -67,7 +67,9 @@ def _batches(pieces: Iterable[str]) -> Iterator[list[str]]:
         yield batch
 
 
-_length_encoder = lru_cache(maxsize=4)(LengthEncoder)
+@lru_cache(maxsize=4)
+def _length_encoder(path: str) -> LengthEncoder:
+    return LengthEncoder(path)
 
 
 @lru_cache(maxsize=4)
