@@ -119,8 +119,10 @@ def taken_blocks(placed: DataFrame, draws: DataFrame, block_words: int) -> DataF
     begin, end = F.col("block") * block_words, (F.col("block") + 1) * block_words
     words = F.least(end, F.col("start") + F.col("size")) - F.greatest(begin, "start")
     times = draws.groupBy("source_key", "block").agg(F.count(F.lit(1)).alias("times"))
+    # The planner takes the drawn blocks for as few as the sources they come from, and would
+    # broadcast them.
     return pieces.withColumn("words", F.coalesce(words, F.lit(0))).join(
-        times, ["source_key", "block"], "left"
+        times.hint("merge"), ["source_key", "block"], "left"
     ).fillna(0, ["times"])
 
 
