@@ -97,7 +97,7 @@ def repeated_passages(docs: DataFrame, width: int = 24) -> DataFrame:
     found = docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(units, _UNITS).checkpoint()
     firsts = (
         found.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-        .where("first_doc_id < last").drop("last")
+        .where("first_doc_id < last").drop("last").checkpoint()  # lets Spark split a frequent digest's rows
     )
     repeats = found.join(firsts, "digest").where("doc_id > first_doc_id")
     order = Window.partitionBy("doc_id").orderBy("start", "stop")
