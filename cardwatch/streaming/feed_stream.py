@@ -5,9 +5,8 @@ file, in arrival order.  Each job reads that folder with ``readStream`` and
 keeps its progress in a checkpoint folder, so a stopped job restarts where it
 left off without losing or repeating rows.
 
-* ``dedup_stream`` keeps one row per (batch, line_no).  Copies of a line
-  are identical rows, so the arrival time is part of the key and the
-  watermark on it lets Spark drop old keys from the state store.
+* ``first_copies`` keeps one row per (batch, line_no), however late a line or its copy arrives. A
+  ledger of stored lines takes the place of streaming state, so no watermark drops a late line.
 * ``ingest_stream`` validates each line and, per micro-batch, writes passing
   rows and quarantined lines to folders named by the batch id.  A retried
   batch overwrites its own folder, so no row is written twice.
@@ -33,6 +32,7 @@ from cardwatch import schema as S
 from cardwatch.sources import feed as FD
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_LEDGER = "batch string, line_no long"
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -44,16 +44,28 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: i
     )
 
 
-def dedup_stream(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """One row per (batch, line_no) with a watermark on the arrival time.
+def first_copies(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
+    """The lines of a micro-batch that no earlier one stored, one row per (batch, line_no).
+
+    ``ledger`` holds the stored lines in a folder per micro-batch. Only the entries of the files in
+    this micro-batch are read, and its own folder is left out and written anew, so a retried
+    micro-batch gives the same rows."""
+    files = [r.batch for r in batch.select("batch").distinct().collect()]  # a few per trigger
+    stored = batch.sparkSession.read.schema(f"{_LEDGER}, batch_id long").parquet(ledger).where(
+        (F.col("batch_id") != batch_id) & F.col("batch").isin(files)
+    )
+    fresh = batch.dropDuplicates(["batch", "line_no"]).join(
+        stored.select("batch", "line_no"), ["batch", "line_no"], "left_anti"
+    ).select(batch.columns)
+    fresh.select("batch", "line_no").write.mode("overwrite").parquet(f"{ledger}/batch_id={batch_id}")
+    return fresh
 
-    Watermarks need a zoned timestamp, so the arrival time is also carried as
-    one for the dedup key and dropped afterwards.
-    """
-    cols = stream.columns
-    marked = stream.withColumn("_arrival", F.col("ingest_ts").cast("timestamp"))
-    deduped = marked.withWatermark("_arrival", delay).dropDuplicates(["batch", "line_no", "_arrival"])
-    return deduped.select(*cols)
+
+def open_ledger(spark: SparkSession, out_dir: str) -> str:
+    """The ledger folder of an output folder, with an empty first entry if it is new."""
+    ledger = f"{out_dir}_ledger"
+    spark.createDataFrame([], _LEDGER).write.mode("ignore").parquet(f"{ledger}/batch_id=-1")
+    return ledger
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -65,26 +77,29 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def dedup_to_files(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
                    files_per_trigger: int = 1) -> DataFrame:
-    """Stream the landed feed through ``dedup_stream`` into a Parquet file sink.
+    """Stream the landed feed's first copies into Parquet, a folder per micro-batch, and read it back."""
+    ledger = open_ledger(spark, out_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first_copies(batch, batch_id, ledger).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    The file sink's log makes the output exactly-once; the result is the
-    folder read back.
-    """
     q = (
-        dedup_stream(read_feed_stream(spark, landing_dir, files_per_trigger))
-        .writeStream.format("parquet")
-        .option("path", out_dir)
+        read_feed_stream(spark, landing_dir, files_per_trigger)
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(q)
-    return spark.read.schema(S.feed_text_schema()).parquet(out_dir)
+    return spark.read.schema(S.feed_text_schema()).parquet(out_dir).drop("batch_id")
+
 
+def batch_writer(spark: SparkSession, out_dir: str):
+    """The function that stores a micro-batch's first copies as typed rows and quarantined lines."""
+    ledger = open_ledger(spark, out_dir)
 
-def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = FD.check_feed(batch)
+        checked = FD.check_feed(first_copies(batch, batch_id, ledger))
         checked.persist()
         FD.passing_rows(checked).write.mode("overwrite").parquet(f"{out_dir}/feed_rows/batch_id={batch_id}")
         FD.failing_rows(checked).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
@@ -101,8 +116,8 @@ def ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
     stop, with the same folders, to resume.
     """
     q = (
-        dedup_stream(read_feed_stream(spark, landing_dir, files_per_trigger))
-        .writeStream.foreachBatch(_write_batch(out_dir))
+        read_feed_stream(spark, landing_dir, files_per_trigger)
+        .writeStream.foreachBatch(batch_writer(spark, out_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
