@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch import schema as S
-from cardwatch.functions.parse import parse_double_text, parse_flag_text, parse_int_text
+from cardwatch.functions.parse import parse_flag_text, parse_int_text
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,10 +41,12 @@ def read_transactions_csv(spark: SparkSession, path: str, missing_flag: bool = T
 
     Every field is read as text, so a header in another column order still
     lands in the right column.  Numbers written as ``5.0`` parse as integers,
-    flags as ``1``/``0``/``true``/``false``; a missing flag becomes
-    ``missing_flag``.  A ``label`` column, when present, is kept as integer.
+    amounts may have an exponent, flags are ``1``/``0``/``true``/``false``; a
+    missing flag becomes ``missing_flag``.  Text is kept as it is, line breaks
+    included; empty text and not-a-number amounts become null.  A ``label``
+    column, when present, is kept as integer.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
     cols = []
     for name, dtype in S.SOURCE_COLUMNS:
         if name not in raw.columns:
@@ -52,11 +54,12 @@ def read_transactions_csv(spark: SparkSession, path: str, missing_flag: bool = T
         elif isinstance(dtype, T.IntegerType):
             cols.append(parse_int_text(name).alias(name))
         elif isinstance(dtype, T.DoubleType):
-            cols.append(parse_double_text(name).alias(name))
+            amount = F.col(name).try_cast("double")
+            cols.append(F.when(~F.isnan(amount), amount).alias(name))
         elif isinstance(dtype, T.BooleanType):
             cols.append(parse_flag_text(name, missing_flag).alias(name))
         else:
-            cols.append(F.col(name).cast("string").alias(name))
+            cols.append(F.nullif(F.col(name), F.lit("")).alias(name))
     if S.LABEL in raw.columns:
         cols.append(parse_int_text(S.LABEL).alias(S.LABEL))
     return raw.select(*cols)

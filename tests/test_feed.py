@@ -72,3 +72,14 @@ def test_parsers_on_delivered_spellings(spark):
     assert got["True"][2] is True and got["false"][2] is False
     assert got["Y"][2] is None and got["yes"][2] is None and got["2"][2] is None and got["-1"][2] is None
     assert got[None] == (None, None, True)
+
+
+def test_csv_amounts_with_exponents_and_odd_text(spark, tmp_path):
+    """Made-up rows: header order, exponents, line breaks and quotes in text."""
+    from cardwatch.sources.tables import read_transactions_csv
+
+    path = tmp_path / "odd.csv"
+    path.write_text('conam,mchno,txkey,csmam,ecfg\n1.0E7," a ""b"",\nc ",k1,NaN,\n12345678.25,,k2,5,false\n')
+    rows = {r.txkey: r for r in read_transactions_csv(spark, str(path)).collect()}
+    assert (rows["k1"].conam, rows["k1"].mchno, rows["k1"].csmam, rows["k1"].ecfg) == (1e7, ' a "b",\nc ', None, True)
+    assert (rows["k2"].conam, rows["k2"].mchno, rows["k2"].csmam, rows["k2"].ecfg) == (12345678.25, None, 5.0, False)
