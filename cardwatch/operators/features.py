@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.time import day_period, elapsed_seconds, week_end
@@ -300,3 +300,24 @@ def transaction_features(df: DataFrame, tie: Sequence[str] = TIE_BREAK) -> DataF
     )
     rows = add_merchant_sequence(rows, tie)
     return rows
+
+
+def add_card_velocity(df: DataFrame, seconds: int = 86400) -> DataFrame:
+    """Add ``txns_24h`` and ``amount_24h``: the card's count and amount over the ``seconds`` before
+    each row, from rows at an earlier second only.
+
+    Rows are grouped by card and period of that length. Each also joins the next period as history,
+    so a window never holds more than two periods of one card. A row without a time gets 0."""
+    period = F.floor(F.col("global_time") / seconds)
+    turns = F.array(F.struct(period.alias("period"), F.lit(True).alias("own")),
+                    F.struct((period + 1).alias("period"), F.lit(False).alias("own")))
+    rows = df.withColumn("_turn", F.explode(turns))
+    recent = (
+        Window.partitionBy("cano", "_turn.period").orderBy("global_time").rangeBetween(-seconds, -1)
+    )
+    timed = F.col("global_time").isNotNull()
+    return (
+        rows.withColumn("txns_24h", F.when(timed, F.count(F.lit(1)).over(recent)).otherwise(0))
+        .withColumn("amount_24h", F.coalesce(F.when(timed, F.sum("conam").over(recent)), F.lit(0.0)))
+        .where("_turn.own").drop("_turn")
+    )

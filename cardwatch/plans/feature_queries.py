@@ -143,3 +143,10 @@ def transaction_features(spark: SparkSession, data_dir: str, out_dir: str | None
     path = out_dir or new_run_dir(spark, "transaction_features")
     cleaned = write_table(clean_inputs(load_inputs(spark, data_dir)), f"{path}/cleaned")
     return write_table(featurize(cleaned), f"{path}/features")
+
+
+def card_velocity_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction: its card's count and amount over the 24 hours before it, for scoring at
+    that moment."""
+    rows = FE.add_time_columns(union_all(spark, data_dir)).select(*KEYS, "cano", "global_time", "conam")
+    return FE.add_card_velocity(rows).select(*KEYS, "txns_24h", "amount_24h")

@@ -22,6 +22,7 @@ FEATURE_QUERIES = [
     "amount_features",
     "geo_features",
     "described_counts",
+    "card_velocity_asof",
 ]
 
 
