@@ -127,7 +127,7 @@ def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     """All cleaning steps over the three files, validation labels held out and
     restored by key; the cleaned table is written and read back."""
     path = out_dir or new_run_dir(spark, "clean_transactions")
-    return write_table(clean_inputs(load_inputs(spark, data_dir), seed), f"{path}/cleaned")
+    return write_table(clean_inputs(load_inputs(spark, data_dir), f"{path}/lookups", seed), f"{path}/cleaned")
 
 
 def load_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -141,7 +141,7 @@ def transaction_features(spark: SparkSession, data_dir: str, out_dir: str | None
     stored rows; the feature table is written beside it.
     """
     path = out_dir or new_run_dir(spark, "transaction_features")
-    cleaned = write_table(clean_inputs(load_inputs(spark, data_dir)), f"{path}/cleaned")
+    cleaned = write_table(clean_inputs(load_inputs(spark, data_dir), f"{path}/lookups"), f"{path}/cleaned")
     return write_table(featurize(cleaned), f"{path}/features")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cardwatch import schema as S
 from cardwatch.operators import cleaning as C
 from cardwatch.operators.features import transaction_features
+from cardwatch.operators.relational import mode_table
 from cardwatch.operators.splits import mask_labels, restore_labels
 from cardwatch.sources.tables import read_keys, read_transactions, table_path, union_splits
 
@@ -70,7 +71,7 @@ def masked_union(inputs: Inputs) -> DataFrame:
     return mask_labels(inputs.union(), F.col(S.SPLIT) == "val")
 
 
-def clean(rows: DataFrame, held: DataFrame | None = None, seed: int = 0) -> DataFrame:
+def clean(rows: DataFrame, lookup_dir: str, held: DataFrame | None = None, seed: int = 0) -> DataFrame:
     """Clean the split-tagged union in the fixed order.
 
     ``rows`` carries masked labels (validation labels null); ``held`` is the
@@ -85,37 +86,42 @@ def clean(rows: DataFrame, held: DataFrame | None = None, seed: int = 0) -> Data
     7. missing entry modes take a seeded draw from 4, 5 and 8;
     8. missing flags become true.
 
-    No step changes a column an earlier step's aggregate reads, except the
-    city recode that the city mode of step 6 must see.  So every aggregate is
-    taken straight from the raw rows (steps 1, 2) or from the rows kept by
-    step 3 (steps 5, 6), and the plan reads the input a fixed number of
-    times instead of twice per step.  Dropping before recoding keeps the
-    same rows, since recoding never turns a value null.
+    Rare codes and modes are aggregated first and stored under ``lookup_dir``.
+    The planner sees how small they are and broadcasts them, so the
+    transactions themselves are never shuffled by category, city or country.
+    Dropping before recoding keeps the same rows, since recoding never turns a
+    value null.
     """
-    train = F.col(S.SPLIT) == "train"
-    kept = C.drop_incomplete(rows, ["mcc", "stocn"], train)
-    out = C.bucket_rare(kept, "mcc", S.RARE_MCC_MIN_COUNT, S.RARE_MCC, source=rows)
-    out = C.bucket_rare_within(out, "scity", "stocn", S.RARE_CITY_MIN_SHARE, source=rows)
+    rare_mcc = write_table(C.rare_values(rows, "mcc", S.RARE_MCC_MIN_COUNT), f"{lookup_dir}/rare_mcc")
+    rare_city = write_table(C.rare_pairs(rows, "scity", "stocn", S.RARE_CITY_MIN_SHARE), f"{lookup_dir}/rare_city")
+    kept = C.drop_incomplete(rows, ["mcc", "stocn"], F.col(S.SPLIT) == "train")
+    cities = C.recode_pairs(kept.select("stocn", "scity"), "scity", "stocn", rare_city)
+    payment = write_table(mode_table(kept, "hcefg"), f"{lookup_dir}/payment_mode")
+    currency = write_table(mode_table(kept, "csmcu", "stocn"), f"{lookup_dir}/currency_mode")
+    city = write_table(mode_table(cities, "scity", "stocn"), f"{lookup_dir}/city_mode")
+
+    out = C.recode_values(kept, "mcc", rare_mcc, S.RARE_MCC)
+    out = C.recode_pairs(out, "scity", "stocn", rare_city)
     out = C.fill_constant(out, {"stscd": S.MISSING_STATUS})
-    out = C.fill_mode(out, "hcefg", source=kept)
-    out = C.fill_group_mode(out, "csmcu", "stocn", source=kept)
-    kept_cities = C.bucket_rare_within(kept.select("stocn", "scity"), "scity", "stocn",
-                                       S.RARE_CITY_MIN_SHARE, source=rows)
-    out = C.fill_group_mode(out, "scity", "stocn", source=kept_cities)
+    out = C.fill_mode(out, "hcefg", payment)
+    out = C.fill_group_mode(out, "csmcu", "stocn", currency)
+    out = C.fill_group_mode(out, "scity", "stocn", city)
     out = C.fill_random(out, "etymd", S.ENTRY_MODE_CHOICES, S.KEY, seed)
     out = C.fill_flags(out, S.FLAGS, True)
     if held is not None:
-        out = restore_labels(out, held, S.KEY, S.LABEL, where=F.col(S.SPLIT) == "val")
+        # Only validation rows are matched by key; the others keep their place.
+        val = restore_labels(out.where(F.col(S.SPLIT) == "val"), held, S.KEY, S.LABEL)
+        out = out.where(F.col(S.SPLIT) != "val").unionByName(val)
     return out.select(*OUTPUT_COLUMNS)
 
 
-def clean_inputs(inputs: Inputs, seed: int = 0) -> DataFrame:
+def clean_inputs(inputs: Inputs, lookup_dir: str, seed: int = 0) -> DataFrame:
     """Clean all three files together, holding validation labels out."""
     masked = masked_union(inputs)
     held = masked.where(F.col("held_label").isNotNull()).select(
         S.KEY, F.col("held_label").alias(S.LABEL)
     )
-    return clean(masked.drop("held_label"), held, seed)
+    return clean(masked.drop("held_label"), lookup_dir, held, seed)
 
 
 def featurize(cleaned: DataFrame) -> DataFrame:
@@ -124,10 +130,10 @@ def featurize(cleaned: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet (replacing earlier output) and read it back.
+    """Write ``df`` as Parquet to a new folder and read it back.
 
     Reading the written table cuts the lineage, so later steps and retries
     start from stored data.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -11,15 +11,14 @@ PREDICTION_SCHEMA = T.StructType(
 
 
 def write_predictions(df: DataFrame, path: str, key: str = "txkey", pred: str = "pred") -> None:
-    """Write ``key,pred`` as headed CSV with integer ``pred``, replacing earlier output.
+    """Write ``key,pred`` as headed CSV with integer ``pred`` to a new folder.
 
     Spark writes a folder of part files, one per partition, in parallel.
     Nulls are written as empty fields.
     """
     (
         df.select(df[key].cast("string").alias("txkey"), df[pred].cast("int").alias("pred"))
-        .write.mode("overwrite")
-        .option("header", True)
+        .write.option("header", True)
         .csv(path)
     )
 

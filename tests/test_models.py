@@ -94,3 +94,38 @@ def test_two_stage_reports_roles(spark, odd, tmp_path):
     assert out.select("txkey").distinct().count() == out.count()
     votes = F.col("vote_shallow") + F.col("vote_medium") + F.col("vote_deep")
     assert out.where(F.col("pred") != (votes >= 2).cast("int")).count() == 0
+
+
+def test_saved_models_are_reused_only_with_the_same_settings_and_files(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame(
+        [(f"k{i}", i % 2, *[i % 3] * len(S.CATEGORICAL), float(i % 2)) for i in range(40)],
+        f"txkey string, label int, {', '.join(f'{c} int' for c in S.CATEGORICAL)}, conam double")
+    fits = []
+    fit = M.fit_booster
+    monkeypatch.setattr(M, "fit_booster", lambda *args: fits.append(args[1]) or fit(*args))
+    path, small = str(tmp_path / "model"), M.Booster("shallow", 2, 2, 0.3)
+    MQ.fit_or_load(spark, path, rows, small, ["conam"])
+    MQ.fit_or_load(spark, path, rows, small, ["conam"])
+    assert len(fits) == 1
+    MQ.fit_or_load(spark, path, rows, M.Booster("shallow", 3, 2, 0.3), ["conam"])
+    assert len(fits) == 2
+
+    data = str(tmp_path / "data")
+    for name in ("txn_train", "txn_public", "txn_private", "public_keys"):
+        rows.select("txkey").write.parquet(f"{data}/{name}.parquet")
+    before = MQ.input_version(spark, data)
+    assert MQ.input_version(spark, data) == before
+    rows.select("txkey").write.mode("append").parquet(f"{data}/txn_train.parquet")
+    assert MQ.input_version(spark, data) != before
+
+
+def test_search_reports_every_point_and_the_first_best(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [(f"k{i}", i % 2, *[i % 3] * len(S.CATEGORICAL), float(i % 2)) for i in range(40)],
+        f"txkey string, label int, {', '.join(f'{c} int' for c in S.CATEGORICAL)}, conam double")
+    grid = dict(trees=[1, 2], depth=[2], rate=[0.3], l2=[0.0, 10.0])
+    out = MQ.search(spark, rows, rows, rows, rows, ["conam"], M.SHALLOW, grid, str(tmp_path)).collect()
+    assert [(r.trees, r.l2) for r in out] == [(1, 0.0), (1, 10.0), (2, 0.0), (2, 10.0)]
+    # Every point separates these rows, so the first one listed wins.
+    assert [r.best for r in out] == [True, False, False, False]
+    assert out[0].val_f1 == 1.0 and all(r.holdout_f1 == 1.0 for r in out)
