@@ -30,32 +30,43 @@ def clean_text(c: Column | str) -> Column:
     return F.when((t == "") | (F.lower(t) == "nan"), F.lit(None).cast("string")).otherwise(t)
 
 
-def parse_int_text(c: Column | str) -> Column:
-    """Integer from text such as ``5``, ``-5`` or ``5.0``; null otherwise."""
-    t = clean_text(c)
-    digits = F.regexp_extract(t, INT_PATTERN, 1)
-    return F.when(t.rlike(INT_PATTERN), digits.try_cast("int"))
+def int_of(t: Column) -> Column:
+    """Integer from trimmed text such as ``5``, ``-5`` or ``5.0``; null otherwise."""
+    return F.regexp_extract(t, INT_PATTERN, 1).try_cast("int")
 
 
-def parse_double_text(c: Column | str) -> Column:
-    """Double from plain decimal text; null for ``12,50``, ``abc``, ``1e5``."""
-    t = clean_text(c)
-    return F.when(t.rlike(DOUBLE_PATTERN), t.try_cast("double"))
+def double_of(t: Column) -> Column:
+    """Double from trimmed plain decimal text; null for ``12,50``, ``abc``, ``1e5``."""
+    return F.regexp_extract(t, DOUBLE_PATTERN, 0).try_cast("double")
 
 
-def parse_flag_text(c: Column | str, missing: bool | None = True) -> Column:
-    """Flag from ``1``/``1.0``/``true`` or ``0``/``0.0``/``false``, any case.
+def flag_of(t: Column, missing: bool | None = True) -> Column:
+    """Flag from trimmed ``1``/``1.0``/``true`` or ``0``/``0.0``/``false``, any case.
 
     Missing text gives ``missing``; any other text gives null.
     """
-    t = F.lower(clean_text(c))
     return (
         F.when(t.isNull(), F.lit(missing).cast("boolean"))
-        .when(t.isin(*TRUE_TEXT), F.lit(True))
-        .when(t.isin(*FALSE_TEXT), F.lit(False))
+        .when(F.lower(t).isin(*TRUE_TEXT), F.lit(True))
+        .when(F.lower(t).isin(*FALSE_TEXT), F.lit(False))
     )
 
 
+def parse_int_text(c: Column | str) -> Column:
+    """``int_of`` for text as delivered."""
+    return int_of(clean_text(c))
+
+
+def parse_double_text(c: Column | str) -> Column:
+    """``double_of`` for text as delivered."""
+    return double_of(clean_text(c))
+
+
+def parse_flag_text(c: Column | str, missing: bool | None = True) -> Column:
+    """``flag_of`` for text as delivered."""
+    return flag_of(clean_text(c), missing)
+
+
 def parse_identifier_text(c: Column | str) -> Column:
     """Trimmed, lower-cased identifier; null when blank."""
     return F.lower(clean_text(c))

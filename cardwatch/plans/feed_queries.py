@@ -33,14 +33,21 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checked_lines(feed: DataFrame) -> DataFrame:
-    """Distinct feed lines with their failure reason and typed fields."""
-    return FD.check_feed(FD.distinct_lines(feed))
+    """Distinct feed lines with their failure reason and typed fields.
+
+    Copies are dropped after the checks, so a filter on ``reason`` reads a
+    finished column instead of repeating the parsing, and jobs that need
+    typed fields only do not shuffle the raw text.
+    """
+    return FD.distinct_lines(FD.check_feed(feed))
 
 
 def ingest(feed: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the typed table of passing lines and the quarantine table of
-    failing ones under ``out_dir``; return both, read back."""
-    checked = checked_lines(feed)
+    failing ones under ``out_dir``; return both, read back.
+
+    The checked lines are stored first, so each line is parsed once."""
+    checked = write_table(checked_lines(feed), f"{out_dir}/checked")
     passing = write_table(FD.passing_rows(checked), f"{out_dir}/feed_rows")
     failing = write_table(FD.failing_rows(checked), f"{out_dir}/quarantine")
     return passing, failing

@@ -19,10 +19,9 @@ from cardwatch.functions.parse import (
     FALSE_TEXT,
     TRUE_TEXT,
     clean_text,
-    parse_double_text,
-    parse_flag_text,
-    parse_identifier_text,
-    parse_int_text,
+    double_of,
+    flag_of,
+    int_of,
 )
 
 META = [name for name, _ in S.FEED_META]
@@ -36,43 +35,42 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.feed_text_schema()).parquet(path)
 
 
-def parse_field(name: str, missing_flag: bool | None = True) -> Column:
-    """Typed value of one feed field; text that does not parse gives null."""
+def typed_field(name: str, text: Column, missing_flag: bool | None = True) -> Column:
+    """Typed value of a feed field from its trimmed text; text that does not parse gives null."""
     dtype = S.SOURCE_TYPES[name]
     if name in S.IDENTIFIERS:
-        return parse_identifier_text(name)
+        return F.lower(text)
     if isinstance(dtype, T.IntegerType):
-        return parse_int_text(name)
+        return int_of(text)
     if isinstance(dtype, T.DoubleType):
-        return parse_double_text(name)
+        return double_of(text)
     if isinstance(dtype, T.BooleanType):
-        return parse_flag_text(name, missing_flag)
-    return clean_text(name)
+        return flag_of(text, missing_flag)
+    return text
 
 
 def conform_feed(feed: DataFrame, missing_flag: bool | None = True) -> DataFrame:
     """Cast every text field to its typed column by name, keeping every line."""
-    return feed.select(
-        *[F.col(m) for m in META],
-        *[parse_field(n, missing_flag).alias(n) for n in S.SOURCE_NAMES],
-    )
+    trimmed = feed.select(*META, *[clean_text(n).alias(n) for n in S.SOURCE_NAMES])
+    return trimmed.select(*META, *[typed_field(n, F.col(n), missing_flag).alias(n) for n in S.SOURCE_NAMES])
 
 
 def check_feed(feed: DataFrame, missing_flag: bool | None = True) -> DataFrame:
     """Raw lines with a ``reason`` column and the typed fields side by side.
 
-    Each field is trimmed and parsed once (typed fields are prefixed ``t_``);
-    the first failing check is then read from those columns:
+    Each field is trimmed once, then parsed once from the trimmed text (typed
+    fields are prefixed ``t_``); the first failing check is then read from
+    those columns:
     ``missing_key`` (no key), ``bad_day``/``bad_time`` (day or clock missing
     or not an integer), ``bad_value`` (any other field with text that does
     not parse as its type, or an identifier longer than 64 characters).
     The raw text stays for the quarantine table.
     """
-    parsed = feed.select(
-        *[F.col(m) for m in META],
-        *[F.col(n) for n in S.SOURCE_NAMES],
-        *[clean_text(n).alias(f"c_{n}") for n in S.SOURCE_NAMES],
-        *[parse_field(n, missing_flag).alias(f"t_{n}") for n in S.SOURCE_NAMES],
+    trimmed = feed.select(
+        *META, *S.SOURCE_NAMES, *[clean_text(n).alias(f"c_{n}") for n in S.SOURCE_NAMES],
+    )
+    parsed = trimmed.select(
+        "*", *[typed_field(n, F.col(f"c_{n}"), missing_flag).alias(f"t_{n}") for n in S.SOURCE_NAMES],
     )
     bad_value = F.lit(False)
     for n in S.SOURCE_NAMES:
@@ -112,6 +110,12 @@ def failing_rows(checked: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_schema() -> T.StructType:
+    """Schema of ``failing_rows``."""
+    text = S.feed_text_schema().fields
+    return T.StructType([*text[:len(META)], T.StructField("reason", T.StringType()), *text[len(META):]])
+
+
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """One row per (batch, line_no); copies of a line are identical rows.
 
