@@ -9,7 +9,7 @@ left off without losing or repeating rows.
   ledger of stored lines takes the place of streaming state, so no watermark drops a late line.
 * ``ingest_stream`` validates each line and, per micro-batch, writes passing
   rows and quarantined lines to folders named by the batch id.  A retried
-  batch overwrites its own folder, so no row is written twice.
+  batch keeps what its first try finished, so no row is written twice.
 * ``latest_version_deltas`` keeps, per transaction key, the latest version
   seen (by arrival time, file, line) in Spark's state store, and emits +1
   for a version that becomes latest and -1 for the one it replaces.  Summing
@@ -29,10 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardwatch import schema as S
+from cardwatch.session import attempt, finished
 from cardwatch.sources import feed as FD
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-_LEDGER = "batch string, line_no long"
+LINE_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.StructField("line_no", T.LongType())])
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -44,30 +45,33 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: i
     )
 
 
+def store_once(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Write a micro-batch's rows under ``root``, unless an earlier try has finished it."""
+    folder = f"{root}/batch_id={batch_id}"
+    if not finished(rows.sparkSession, f"{folder}/try-*"):
+        rows.write.parquet(attempt(f"{folder}/try"))
+
+
+def read_stored(spark: SparkSession, root: str, schema: T.StructType, leave_out: int | None = None) -> DataFrame:
+    """The rows of all finished micro-batches under ``root``, but for the one to leave out."""
+    folders = [f for f in finished(spark, f"{root}/batch_id=*/try-*") if f"/batch_id={leave_out}/" not in f]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def first_copies(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
     """The lines of a micro-batch that no earlier one stored, one row per (batch, line_no).
 
     ``ledger`` holds the stored lines in a folder per micro-batch. Only the entries of the files in
-    this micro-batch are read, and its own folder is left out and written anew, so a retried
-    micro-batch gives the same rows."""
+    this micro-batch are read, and its own folder is left out, so a retried micro-batch gives the
+    same rows."""
     files = [r.batch for r in batch.select("batch").distinct().collect()]  # a few per trigger
-    stored = batch.sparkSession.read.schema(f"{_LEDGER}, batch_id long").parquet(ledger).where(
-        (F.col("batch_id") != batch_id) & F.col("batch").isin(files)
-    )
-    fresh = batch.dropDuplicates(["batch", "line_no"]).join(
-        stored.select("batch", "line_no"), ["batch", "line_no"], "left_anti"
-    ).select(batch.columns)
-    fresh.select("batch", "line_no").write.mode("overwrite").parquet(f"{ledger}/batch_id={batch_id}")
+    stored = read_stored(batch.sparkSession, ledger, LINE_SCHEMA, batch_id).where(F.col("batch").isin(files))
+    fresh = batch.dropDuplicates(["batch", "line_no"]).join(stored, ["batch", "line_no"], "left_anti")
+    fresh = fresh.select(batch.columns)
+    store_once(fresh.select("batch", "line_no"), ledger, batch_id)
     return fresh
 
 
-def open_ledger(spark: SparkSession, out_dir: str) -> str:
-    """The ledger folder of an output folder, with an empty first entry if it is new."""
-    ledger = f"{out_dir}_ledger"
-    spark.createDataFrame([], _LEDGER).write.mode("ignore").parquet(f"{ledger}/batch_id=-1")
-    return ledger
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Process everything available, then stop; re-raise a failure."""
     query.awaitTermination()
@@ -78,10 +82,8 @@ def run_to_end(query: StreamingQuery) -> None:
 def dedup_to_files(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
                    files_per_trigger: int = 1) -> DataFrame:
     """Stream the landed feed's first copies into Parquet, a folder per micro-batch, and read it back."""
-    ledger = open_ledger(spark, out_dir)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        first_copies(batch, batch_id, ledger).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        store_once(first_copies(batch, batch_id, f"{out_dir}_ledger"), out_dir, batch_id)
 
     q = (
         read_feed_stream(spark, landing_dir, files_per_trigger)
@@ -91,18 +93,16 @@ def dedup_to_files(spark: SparkSession, landing_dir: str, out_dir: str, checkpoi
         .start()
     )
     run_to_end(q)
-    return spark.read.schema(S.feed_text_schema()).parquet(out_dir).drop("batch_id")
+    return read_stored(spark, out_dir, S.feed_text_schema())
 
 
-def batch_writer(spark: SparkSession, out_dir: str):
+def batch_writer(out_dir: str):
     """The function that stores a micro-batch's first copies as typed rows and quarantined lines."""
-    ledger = open_ledger(spark, out_dir)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = FD.check_feed(first_copies(batch, batch_id, ledger))
+        checked = FD.check_feed(first_copies(batch, batch_id, f"{out_dir}_ledger"))
         checked.persist()
-        FD.passing_rows(checked).write.mode("overwrite").parquet(f"{out_dir}/feed_rows/batch_id={batch_id}")
-        FD.failing_rows(checked).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        store_once(FD.passing_rows(checked), f"{out_dir}/feed_rows", batch_id)
+        store_once(FD.failing_rows(checked), f"{out_dir}/quarantine", batch_id)
         checked.unpersist()
 
     return write
@@ -117,7 +117,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
     """
     q = (
         read_feed_stream(spark, landing_dir, files_per_trigger)
-        .writeStream.foreachBatch(batch_writer(spark, out_dir))
+        .writeStream.foreachBatch(batch_writer(out_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -127,8 +127,8 @@ def ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
 
 def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """The typed rows and quarantined lines written by ``ingest_stream``."""
-    rows = spark.read.schema(S.typed_feed_schema()).parquet(f"{out_dir}/feed_rows").drop("batch_id")
-    quarantine = spark.read.parquet(f"{out_dir}/quarantine").drop("batch_id")
+    rows = read_stored(spark, f"{out_dir}/feed_rows", S.typed_feed_schema())
+    quarantine = read_stored(spark, f"{out_dir}/quarantine", FD.quarantine_schema())
     return rows, quarantine
 
 

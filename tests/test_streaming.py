@@ -25,3 +25,12 @@ def test_late_lines_stay_and_late_copies_do_not_double(spark, tmp_path):
     assert lines() == [("a", 2), ("a", 3), ("b", 2)]
     land(("c", 2, 8), ("a", 3, 10))
     assert lines() == [("a", 2), ("a", 3), ("b", 2), ("c", 2)]
+
+
+def test_a_retried_micro_batch_is_stored_once(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 2), ("a", 3)], FS.LINE_SCHEMA)
+    root = str(tmp_path / "lines")
+    for batch_id in (0, 0, 1):
+        FS.store_once(rows, root, batch_id)
+    assert FS.read_stored(spark, root, FS.LINE_SCHEMA).count() == 4
+    assert FS.read_stored(spark, root, FS.LINE_SCHEMA, leave_out=1).count() == 2
