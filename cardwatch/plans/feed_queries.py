@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from cardwatch import schema as S
 from cardwatch.functions.time import week_end
-from cardwatch.plans.transactions import FEED_TABLE, SPLIT_TABLES, write_table
+from cardwatch.plans.transactions import FEED_TABLE, OUTCOMES_TABLE, SPLIT_TABLES, load_inputs, write_table
 from cardwatch.session import new_run_dir
 from cardwatch.sources import feed as FD
-from cardwatch.sources.tables import read_transactions, table_path
+from cardwatch.sources.tables import read_table, read_transactions, table_path
 
 # Day 0 of the relative day numbers, on the clock of ``ingest_ts``.
 DAY_ZERO = "2025-03-01"
@@ -146,3 +146,31 @@ def card_week_velocity(latest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("txns"), F.sum("conam").alias("amount"),
         F.max("ingest_ts").alias("last_ingest_ts"),
     )
+
+
+def refit_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The labelled transactions for the next refit, written as a table.
+
+    Each transaction is its latest version: the feed's last one, else the row
+    of the test, validation or training file.  Its label is what investigation
+    found, else the label it was delivered with; a transaction without either
+    is left out.  Versions and labels are both reduced by key before they are
+    joined on it, so the join needs no further shuffle.
+    """
+    inputs = load_inputs(spark, data_dir)
+    files = [("train", inputs.train), ("public", inputs.val), ("private", inputs.test)]
+    versions = passing_feed_rows(spark, data_dir).select(
+        *S.SOURCE_NAMES, *VERSION_ORDER, F.lit("feed").alias("source"), F.lit(len(files)).alias("_rank"))
+    labels = read_table(spark, data_dir, OUTCOMES_TABLE).select(
+        S.KEY, F.col(S.LABEL).cast("int").alias(S.LABEL), F.col("known_ts").alias("label_ts"),
+        F.lit(len(files)).alias("_rank"))
+    for rank, (name, rows) in enumerate(files):
+        versions = versions.unionByName(rows.select(
+            *S.SOURCE_NAMES, F.lit(name).alias("source"), F.lit(rank).alias("_rank")), allowMissingColumns=True)
+        if S.LABEL in rows.columns:
+            labels = labels.unionByName(
+                rows.select(S.KEY, S.LABEL, F.lit(rank).alias("_rank")), allowMissingColumns=True)
+    latest = latest_versions(versions, S.KEY, ["_rank", *VERSION_ORDER])
+    known = latest_versions(labels.where(F.col(S.LABEL).isNotNull()), S.KEY, ["_rank", "label_ts"])
+    refit = latest.join(known.drop("_rank"), [S.KEY]).select(*S.SOURCE_NAMES, S.LABEL, "source", "label_ts")
+    return write_table(refit, f"{out_dir or new_run_dir(spark, 'refit_training_set')}/labelled")

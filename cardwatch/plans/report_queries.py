@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch import schema as S
-from cardwatch.functions.time import day_period, week_end
+from cardwatch.functions.time import day_period, elapsed_seconds, week_end
+from cardwatch.operators.features import transaction_features
 from cardwatch.operators.graph import connected_components
-from cardwatch.plans.transactions import FEED_TABLE, KEYS_TABLE, SPLIT_TABLES, load_inputs, union_all
-from cardwatch.session import checkpoint_root
+from cardwatch.operators.relational import attach_totals
+from cardwatch.plans.transactions import FEED_TABLE, KEYS_TABLE, SPLIT_TABLES, load_inputs, union_all, write_table
+from cardwatch.session import checkpoint_root, new_run_dir
 from cardwatch.sources.tables import read_table, union_splits
 
 
@@ -184,3 +186,93 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     q = F.percentile_approx("conam", [0.5, 0.9, 0.99], accuracy)
     out = rows.groupBy("mcc").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
     return out.select("mcc", "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def compromise_points(spark: SparkSession, data_dir: str, min_cards: int = 2) -> DataFrame:
+    """Merchants where cards were used before their first fraud, the likely places of theft.
+
+    ``lift`` compares the share of a merchant's cards that were exposed there
+    with the share of all cards that were compromised.  The transactions are
+    reduced to each card's first use per merchant before anything is joined,
+    so neither a busy merchant nor a busy card gathers its rows in one task.
+    """
+    rows = union_all(spark, data_dir).select("cano", "mchno", S.LABEL, elapsed_seconds("locdt", "loctm").alias("at"))
+    first_uses = rows.groupBy("cano", "mchno").agg(F.min("at").alias("first_use"))
+    cards = rows.groupBy("cano").agg(F.min(F.when(F.col(S.LABEL) == 1, F.col("at"))).alias("first_fraud"))
+    overall = cards.agg((F.count("first_fraud") / F.count(F.lit(1))).alias("compromised_share"))
+    frauds = cards.where(F.col("first_fraud").isNotNull())
+    exposed = F.count(F.when(F.col("first_use") < F.col("first_fraud"), F.lit(1)))
+    merchants = first_uses.join(frauds, ["cano"], "left").groupBy("mchno").agg(
+        F.count(F.lit(1)).alias("cards"), exposed.alias("exposed_cards")
+    ).where(F.col("exposed_cards") >= min_cards)
+    share = F.col("exposed_cards") / F.col("cards")
+    return attach_totals(merchants, overall).select(
+        "mchno", "cards", "exposed_cards", share.alias("exposed_share"),
+        (share / F.col("compromised_share")).alias("lift"),
+    )
+
+
+# Ranges into which a feature's values are cut for running totals.
+VALUE_RANGES = 128
+
+
+def split_value_counts(rows: DataFrame, features: list[str], base: str, other: str) -> DataFrame:
+    """Per feature and value, its rows in the ``base`` and in the ``other`` split."""
+    in_other = (F.col(S.SPLIT) == other).alias("in_other")
+    values = rows.where(F.col(S.SPLIT).isin(base, other)).select(
+        in_other, *[F.col(f).cast("double").alias(f) for f in features]
+    ).unpivot(["in_other"], features, "feature", "value")
+    return values.groupBy("feature", "value").agg(
+        F.count(F.when(~F.col("in_other"), F.lit(1))).alias("base"),
+        F.count(F.when(F.col("in_other"), F.lit(1))).alias("other"),
+    )
+
+
+def distribution_shift(counts: DataFrame, categories: list[str]) -> DataFrame:
+    """Per feature: null shares of both splits and how far the other values differ.
+
+    ``shift`` is half the summed difference of the values' shares for
+    categories, else the largest difference of the cumulative shares.  A
+    feature can have as many values as there are rows, so cumulative counts
+    run inside ranges of its values, and offsets between ranges come from a
+    small table.  Only one row per feature, with its range limits, is broadcast.
+    """
+    known = F.col("value").isNotNull()
+    limits = [i / VALUE_RANGES for i in range(1, VALUE_RANGES)]
+    features = counts.groupBy("feature").agg(
+        F.sum("base").alias("base_rows"), F.sum("other").alias("other_rows"),
+        F.sum(F.when(known, F.col("base"))).alias("base_n"), F.sum(F.when(known, F.col("other"))).alias("other_n"),
+        F.percentile_approx("value", limits).alias("limits"),
+    )
+    values = counts.where(known).join(F.broadcast(features), ["feature"]).withColumn(
+        "range", F.size(F.filter("limits", lambda limit: limit < F.col("value")))
+    ).drop("limits")
+    before = Window.partitionBy("feature").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = values.groupBy("feature", "range").agg(F.sum("base").alias("b"), F.sum("other").alias("o")).select(
+        "feature", "range", F.coalesce(F.sum("b").over(before), F.lit(0)).alias("base_before"),
+        F.coalesce(F.sum("o").over(before), F.lit(0)).alias("other_before"),
+    )
+    upto = Window.partitionBy("feature", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    running = values.join(offsets, ["feature", "range"]).select(
+        "feature", (F.col("base") / F.col("base_n") - F.col("other") / F.col("other_n")).alias("gap"),
+        ((F.col("base_before") + F.sum("base").over(upto)) / F.col("base_n")
+         - (F.col("other_before") + F.sum("other").over(upto)) / F.col("other_n")).alias("cumulative_gap"),
+    )
+    shifts = running.groupBy("feature").agg(
+        F.when(F.col("feature").isin(categories), F.sum(F.abs("gap")) / 2)
+        .otherwise(F.max(F.abs("cumulative_gap"))).alias("shift")
+    )
+    return features.join(shifts, ["feature"], "left").select(
+        "feature", (1 - F.coalesce("base_n", F.lit(0)) / F.col("base_rows")).alias("train_null_share"),
+        (1 - F.coalesce("other_n", F.lit(0)) / F.col("other_rows")).alias("test_null_share"), "shift",
+    )
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far each of the fifty model features has moved from the training weeks to
+    the test week, to decide when to refit.  The value counts are stored first, so
+    features are computed once."""
+    rows = transaction_features(union_all(spark, data_dir))
+    counts = split_value_counts(rows, S.MODEL_FEATURES, "train", "test")
+    counts = write_table(counts, f"{out_dir or new_run_dir(spark, 'feature_drift_report')}/value_counts")
+    return distribution_shift(counts, S.CATEGORICAL + S.FLAGS)

@@ -26,6 +26,7 @@ from cardwatch.sources.tables import read_keys, read_transactions, table_path, u
 SPLIT_TABLES = {"train": "txn_train", "val": "txn_public", "test": "txn_private"}
 KEYS_TABLE = "public_keys"
 FEED_TABLE = "txn_feed"
+OUTCOMES_TABLE = "txn_outcomes"
 OUTPUT_COLUMNS = S.SOURCE_NAMES + [S.LABEL, S.SPLIT]
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from cardwatch.plans import feature_queries as Q
+from cardwatch import schema as S
+from cardwatch.operators.features import transaction_features
 from cardwatch.plans import query_sql
+from cardwatch.plans.transactions import union_all
 from tests.compare import assert_same_rows
 
 FEATURE_QUERIES = [
@@ -32,3 +35,17 @@ def test_feature_query_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     df = getattr(Q, name)(spark, data_dir)
     assert assert_same_rows(df, query_sql(name), data_dir, tol=1e-6) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_all_features_at_once_equal_the_single_jobs(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = transaction_features(union_all(spark, data_dir)).select("split", "txkey", *S.DERIVED_FEATURES).persist()
+    found = set()
+    for name in FEATURE_QUERIES:
+        single = getattr(Q, name)(spark, data_dir).columns
+        if single[:2] == ["split", "txkey"] and set(single[2:]) <= set(S.DERIVED_FEATURES):
+            assert_same_rows(rows.select(*single), query_sql(name), data_dir, tol=1e-6)
+            found |= set(single[2:])
+    rows.unpersist()
+    assert found == set(S.DERIVED_FEATURES)

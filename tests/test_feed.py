@@ -10,7 +10,8 @@ from cardwatch.plans import feed_queries as Q
 from cardwatch.plans import query_sql
 from tests.compare import assert_same_rows
 
-FEED_QUERIES = ["conform_schema", "ingest_feed", "feed_quarantine_report", "late_feed_rows", "upsert_feed"]
+FEED_QUERIES = ["conform_schema", "ingest_feed", "feed_quarantine_report", "late_feed_rows", "upsert_feed",
+                "refit_training_set"]
 
 
 @pytest.mark.parametrize("name", FEED_QUERIES)

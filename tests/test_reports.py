@@ -8,9 +8,11 @@ import os
 import pandas as pd
 import pytest
 
+from cardwatch import schema as S
 from cardwatch.plans import query_sql
 from cardwatch.plans import report_queries as RQ
 from cardwatch.plans import split_queries as SQ
+from cardwatch.plans.transactions import union_all
 from tests.compare import assert_same_rows
 
 SPLIT_QUERIES = [
@@ -20,6 +22,7 @@ SPLIT_QUERIES = [
 REPORT_QUERIES = [
     "label_balance", "merchant_fraud_rate", "country_fraud_rate", "period_fraud_profile",
     "key_overlap_audit", "fraud_burst_cards", "shared_card_holders", "linked_card_components",
+    "compromise_points",
 ]
 
 
@@ -92,3 +95,26 @@ def test_approx_quantiles_rank_within_one_percent(spark, request, folder):
             hi = n - vals[::-1].index(v)
             assert lo - 0.01 * n - 1e-9 <= target <= hi + 0.01 * n + 1e-9
         assert rec.p50 <= rec.p90 <= rec.p99
+
+
+def test_drift_report_covers_every_feature(spark, odd):
+    rows = {r.feature: r for r in RQ.feature_drift_report(spark, odd).collect()}
+    assert set(rows) == set(S.MODEL_FEATURES)
+    assert all(r.shift is None or 0 <= r.shift <= 1 for r in rows.values())
+    assert rows["locdt"].shift == pytest.approx(1)  # test days come after all training days
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_distribution_shift_matches_pandas(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    columns = ["conam", "loctm", "mcc", "stscd", "ovrlt"]
+    counts = RQ.split_value_counts(union_all(spark, data_dir), columns, "train", "test")
+    got = {r.feature: r for r in RQ.distribution_shift(counts, ["mcc", "stscd", "ovrlt"]).collect()}
+    train, test = (pd.read_parquet(os.path.join(data_dir, f"{n}.parquet")) for n in ("txn_train", "txn_private"))
+    for c in columns:
+        a, b = (t[c].dropna().astype(float).value_counts(normalize=True) for t in (train, test))
+        gap = a.sub(b, fill_value=0).sort_index()
+        want = gap.abs().sum() / 2 if c in ("mcc", "stscd", "ovrlt") else gap.cumsum().abs().max()
+        assert got[c].shift == pytest.approx(want)
+        assert got[c].train_null_share == pytest.approx(train[c].isna().mean())
+        assert got[c].test_null_share == pytest.approx(test[c].isna().mean())
