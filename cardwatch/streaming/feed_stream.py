@@ -10,29 +10,22 @@ left off without losing or repeating rows.
 * ``ingest_stream`` validates each line and, per micro-batch, writes passing
   rows and quarantined lines to folders named by the batch id.  A retried
   batch keeps what its first try finished, so no row is written twice.
-* ``latest_version_deltas`` keeps, per transaction key, the latest version
-  seen (by arrival time, file, line) in Spark's state store, and emits +1
-  for a version that becomes latest and -1 for the one it replaces.  Summing
-  the deltas gives totals over the latest versions only, whatever order and
-  however often versions arrive.
+* ``latest_rows`` reads back the latest version of each transaction, from which
+  running totals are taken.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardwatch import schema as S
+from cardwatch.plans.feed_queries import latest_versions
 from cardwatch.session import attempt, finished
 from cardwatch.sources import feed as FD
 
-TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 LINE_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.StructField("line_no", T.LongType())])
 
 
@@ -132,98 +125,9 @@ def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFra
     return rows, quarantine
 
 
-def _state_schema(values: Sequence[tuple[str, T.DataType]]) -> T.StructType:
-    fields = [T.StructField("_v_ts", T.StringType()), T.StructField("_v_batch", T.StringType()),
-              T.StructField("_v_line", T.LongType())]
-    return T.StructType(fields + [T.StructField(n, t) for n, t in values])
-
-
-def _delta_schema(key: str, values: Sequence[tuple[str, T.DataType]]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(key, T.StringType()), T.StructField("sign", T.IntegerType())]
-        + list(_state_schema(values).fields)
-    )
-
-
-def _latest_deltas(value_names: list[str]):
-    version = ["_v_ts", "_v_batch", "_v_line"]
-
-    def plain(v):
-        if v is None or (not isinstance(v, str) and pd.isna(v)):
-            return None
-        return v.item() if hasattr(v, "item") else v
-
-    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        current = state.get if state.exists else None
-        best = None
-        for pdf in pdfs:
-            top = pdf.sort_values(version).iloc[-1]
-            cand = tuple(plain(top[c]) for c in version + value_names)
-            if best is None or cand[:3] > best[:3]:
-                best = cand
-        if best is None or (current is not None and tuple(best[:3]) <= tuple(current[:3])):
-            return
-        rows = []
-        if current is not None:
-            rows.append((key[0], -1, *current))
-        rows.append((key[0], 1, *best))
-        state.update(tuple(best))
-        cols = ["_key", "sign"] + version + value_names
-        yield pd.DataFrame(rows, columns=cols)
-
-    return step
-
-
-def latest_version_deltas(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """Signed deltas that keep per-key totals over the latest version only.
-
-    ``rows`` is a stream of typed feed rows; ``values`` are the columns the
-    totals need.  The state per key is one version, kept in the state store
-    and written to the checkpoint with every micro-batch.
-    """
-    types = [(n, rows.schema[n].dataType) for n in values]
-    prepared = rows.select(
-        F.col(key),
-        F.date_format("ingest_ts", TS_FORMAT).alias("_v_ts"),
-        F.col("batch").alias("_v_batch"),
-        F.col("line_no").alias("_v_line"),
-        *[F.col(n) for n in values],
-    )
-    out_schema = _delta_schema("_key", types)
-    return prepared.groupBy(key).applyInPandasWithState(
-        _latest_deltas(list(values)), out_schema, _state_schema(types), "append",
-        GroupStateTimeout.NoTimeout,
-    ).withColumnRenamed("_key", key)
-
-
-def deltas_to_files(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                    values: Sequence[str], files_per_trigger: int = 1) -> DataFrame:
-    """Stream validated feed rows through ``latest_version_deltas`` into a
-    Parquet file sink and return the delta log read back.
+def latest_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each transaction's latest version among the rows that ``ingest_stream`` has stored so far.
 
-    Copies of a line carry the same version, so they never change a total;
-    no separate deduplication is needed.
-    """
-    stream = read_feed_stream(spark, landing_dir, files_per_trigger)
-    typed = FD.passing_rows(FD.check_feed(stream))
-    deltas = latest_version_deltas(typed, S.KEY, values)
-    q = (
-        deltas.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
-    return spark.read.schema(_delta_schema(S.KEY, [(n, typed.schema[n].dataType) for n in values])).parquet(out_dir)
-
-
-def latest_from_deltas(deltas: DataFrame, key: str = S.KEY) -> DataFrame:
-    """The current latest version per key from a delta log: versions whose
-    signs sum to one, with ``ingest_ts`` restored."""
-    version = ["_v_ts", "_v_batch", "_v_line"]
-    net = deltas.groupBy(key, *version, *[c for c in deltas.columns if c not in (key, "sign", *version)]).agg(
-        F.sum("sign").alias("_net")
-    )
-    live = net.where(F.col("_net") > 0).drop("_net")
-    return live.withColumn("ingest_ts", F.to_timestamp_ntz(F.col("_v_ts"), F.lit(TS_FORMAT)))
+    An aggregate over the stored table: exact however late or often a version arrives, and no
+    version is held in streaming state."""
+    return latest_versions(read_ingested(spark, out_dir)[0])
