@@ -1,0 +1,120 @@
+"""Boosted trees for a bounded table of labelled rows, as one Spark task fits them.
+
+All nodes of a tree's level share one split, so a tree of depth d is d splits and 2**d leaves."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+_CUTS = 32
+
+
+@dataclass
+class Forest:
+    """Fitted trees: per level a column and value, per leaf what it adds to the log-odds."""
+
+    start: float
+    columns: np.ndarray
+    values: np.ndarray
+    leaves: np.ndarray
+
+    def scores(self, rows: np.ndarray, codes: np.ndarray, counts: list[int] | None = None) -> np.ndarray:
+        """Log-odds of each row after the first n trees, one line for each n in ``counts``."""
+        counts = counts or [len(self.columns)]
+        by_column, total, out = np.ascontiguousarray(rows.T), np.full(len(rows), self.start), {}
+        for n, (columns, values, leaves) in enumerate(zip(self.columns, self.values, self.leaves), 1):
+            leaf = np.zeros(len(rows), np.int64)
+            for column, value in zip(columns, values):
+                x = by_column[column]
+                leaf = 2 * leaf + (x == value if codes[column] else x > value)
+            total += leaves[leaf]
+            if n in counts:
+                out[n] = total.copy()
+        return np.array([out[n] for n in counts])
+
+
+def boost(rows: np.ndarray, codes: np.ndarray, labels: np.ndarray, weights: np.ndarray,
+          trees: int, depth: int, rate: float, l2: float) -> Forest:
+    """Fit logistic boosting on ``rows``, whose columns are numbers or, where ``codes``, categories.
+
+    Numbers are split at up to 32 quantiles and categories into one level against the others, at
+    any number of levels. ``l2`` is added to the curvature of every leaf, and 1 more so that an
+    empty leaf stays finite."""
+    options, bins, width = [], [], 0
+    for x, is_code in zip(rows.T, codes):
+        steps = np.unique(x) if is_code else np.unique(np.quantile(x, np.linspace(0, 1, _CUTS + 1), method="lower"))
+        options.append(steps)
+        bins.append(np.searchsorted(steps, x) + width)
+        width += len(steps)
+    bins, values = np.array(bins).T.copy(), np.concatenate(options)
+    sizes = [len(o) for o in options]
+    column = np.repeat(np.arange(len(sizes)), sizes)
+    first = np.repeat(np.cumsum([0, *sizes[:-1]]), sizes)
+    is_code = codes[column]
+
+    good = (weights * labels).sum() / weights.sum()
+    start = float(np.log(good / (1 - good))) if 0 < good < 1 else 20.0 * (2 * good - 1)
+    score, penalty = np.full(len(rows), start), l2 + 1.0
+    forest = Forest(start, np.zeros((trees, depth), np.int64), np.zeros((trees, depth)), np.zeros((trees, 2 ** depth)))
+
+    def sums(chosen: np.ndarray, leaf: np.ndarray, amounts: np.ndarray, n: int) -> np.ndarray:
+        """Per leaf and bin, the amounts of the chosen rows."""
+        cell = bins[chosen] + leaf[chosen, None] * width
+        return np.bincount(cell.ravel(), np.repeat(amounts[chosen], len(sizes)), n * width).reshape(n, width)
+
+    def beyond(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per leaf and option, the amount on the side that passes the split, and per leaf all of it."""
+        running = np.hstack([np.zeros((len(found), 1)), np.cumsum(found, axis=1)])
+        whole = running[:, [sizes[0]]]
+        return np.where(is_code, found, whole - running[:, 1:] + running[:, first]), whole
+
+    everyone = np.ones(len(rows), bool)
+    for tree in range(trees):
+        chance = 1 / (1 + np.exp(-score))
+        slope, curve = weights * (labels - chance), weights * chance * (1 - chance)
+        leaf = np.zeros(len(rows), np.int64)
+        found = [sums(everyone, leaf, amounts, 1) for amounts in (slope, curve)]
+        for level in range(depth):
+            (up, slopes), (mass, curves) = map(beyond, found)
+            gain = up ** 2 / (np.maximum(mass, 0) + penalty) + (slopes - up) ** 2 / (np.maximum(curves - mass, 0) + penalty)
+            best = int(gain.sum(axis=0).argmax())
+            column_bins = bins[:, column[best]]
+            passed = column_bins == best if is_code[best] else column_bins > best
+            forest.columns[tree, level], forest.values[tree, level] = column[best], values[best]
+            if level < depth - 1:
+                # Only the smaller side is added up; the other is what remains.
+                small = passed if 2 * passed.sum() <= len(passed) else ~passed
+                parts = [sums(small, leaf, amounts, 2 ** level) for amounts in (slope, curve)]
+                sides = [(f - p, p) if small is passed else (p, f - p) for f, p in zip(found, parts)]
+                found = [np.stack(side, axis=1).reshape(-1, width) for side in sides]
+            leaf = 2 * leaf + passed
+        n = 2 ** depth
+        forest.leaves[tree] = rate * np.bincount(leaf, slope, n) / (np.bincount(leaf, curve, n) + penalty)
+        score += forest.leaves[tree][leaf]
+    return forest
+
+
+def best_cut(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray, least: float = 0.5) -> tuple[float, float]:
+    """(cut, F1): the score from which predicting 1 gives the highest F1 of class 1, halfway to the
+    next lower one.
+
+    Only cuts that catch at least the share ``least`` of class 1 count: with few known cases, the
+    highest F1 alone often lies where one lucky case does. Without any case nothing is predicted."""
+    order = np.argsort(-scores, kind="stable")
+    ranked, hits = scores[order], np.cumsum((weights * labels)[order])
+    if not len(hits) or not hits[-1]:
+        return float("inf"), 0.0
+    f1 = 2 * hits / (hits[-1] + np.cumsum(weights[order]))
+    allowed = np.append(ranked[1:] != ranked[:-1], True) & (hits >= least * hits[-1])
+    best = int(np.where(allowed, f1, -1).argmax())
+    below = ranked[best + 1] if best + 1 < len(ranked) else ranked[best]
+    return float((ranked[best] + below) / 2), float(f1[best])
+
+
+def f1_at(cut: float, scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
+    """F1 of class 1 when scores from ``cut`` on predict 1; 0 when undefined."""
+    chosen = scores >= cut
+    both = (weights * labels).sum() + weights[chosen].sum()
+    return float(2 * (weights * labels)[chosen].sum() / both) if both else 0.0

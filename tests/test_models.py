@@ -6,18 +6,24 @@ presets keep their full tree counts.
 
 from __future__ import annotations
 
+import os
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cardwatch import schema as S
 from cardwatch.functions.votes import majority_vote
 from cardwatch.operators import modeling as M
+from cardwatch.operators.boosting import best_cut, boost, f1_at
 from cardwatch.operators.evaluation import binary_f1
 from cardwatch.operators.splits import stratified_holdout
 from cardwatch.plans import model_queries as MQ
 from cardwatch.plans.transactions import load_inputs
 
-SMALL = [M.Booster("shallow", 8, 3, 0.3), M.Booster("medium", 6, 4, 0.3), M.Booster("deep", 6, 5, 0.3, one_hot=True)]
+from .conftest import data_root
+
+SMALL = [M.Booster("shallow", 8, 3, 0.3), M.Booster("medium", 6, 4, 0.3), M.Booster("deep", 6, 5, 0.3)]
 
 
 def test_holdout_exact_class_counts(spark):
@@ -124,8 +130,58 @@ def test_search_reports_every_point_and_the_first_best(spark, tmp_path):
         [(f"k{i}", i % 2, *[i % 3] * len(S.CATEGORICAL), float(i % 2)) for i in range(40)],
         f"txkey string, label int, {', '.join(f'{c} int' for c in S.CATEGORICAL)}, conam double")
     grid = dict(trees=[1, 2], depth=[2], rate=[0.3], l2=[0.0, 10.0])
-    out = MQ.search(spark, rows, rows, rows, rows, ["conam"], M.SHALLOW, grid, str(tmp_path)).collect()
+    out = MQ.search(spark, rows, rows, ["conam"], M.SHALLOW, grid, str(tmp_path)).collect()
     assert [(r.trees, r.l2) for r in out] == [(1, 0.0), (1, 10.0), (2, 0.0), (2, 10.0)]
     # Every point separates these rows, so the first one listed wins.
     assert [r.best for r in out] == [True, False, False, False]
     assert out[0].val_f1 == 1.0 and all(r.holdout_f1 == 1.0 for r in out)
+
+
+def test_wide_codes_are_categories():
+    """Fraud in 30 of 300 levels of a code is found, whatever numbers the levels have."""
+    draw = np.random.default_rng(1)
+    level, noise = draw.integers(0, 300, 6000), draw.normal(size=6000)
+    labels, weights = (level % 10 == 3).astype(float), np.ones(6000)
+    renamed = draw.permutation(300)
+    codes, scores = np.array([True, False]), []
+    for column in (level, renamed[level]):
+        rows = np.column_stack([column, noise])
+        forest = boost(rows, codes, labels, weights, 60, 4, 0.3, 0.0)
+        scores.append(forest.scores(rows, codes)[0])
+        assert best_cut(scores[-1], labels, weights)[1] == 1.0
+    assert np.corrcoef(*scores)[0, 1] > 0.99
+
+
+def test_first_split_matches_a_search_over_all_splits():
+    draw = np.random.default_rng(2)
+    rows = np.column_stack([draw.integers(0, 5, 200), draw.integers(0, 20, 200)]).astype(float)
+    labels = ((rows[:, 1] > 12) ^ (draw.random(200) < 0.1)).astype(float)
+    codes, weights = np.array([True, False]), np.where(labels == 1, 2.0, 1.0)
+    forest = boost(rows, codes, labels, weights, 1, 1, 1.0, 3.0)
+    share = (weights * labels).sum() / weights.sum()
+    slope, curve = weights * (labels - share), weights * share * (1 - share)
+
+    def gain(passed):
+        return sum(slope[side].sum() ** 2 / (curve[side].sum() + 4) for side in (passed, ~passed))
+
+    every = {(0, v): gain(rows[:, 0] == v) for v in range(5)} | {(1, v): gain(rows[:, 1] > v) for v in range(20)}
+    assert every[forest.columns[0, 0], forest.values[0, 0]] == pytest.approx(max(every.values()))
+    passed = rows[:, 1] > forest.values[0, 0]
+    assert forest.leaves[0, 1] == pytest.approx(slope[passed].sum() / (curve[passed].sum() + 4))
+    # A forest's first trees are the forest of that many trees.
+    longer = boost(rows, codes, labels, weights, 5, 1, 1.0, 3.0)
+    assert np.allclose(longer.scores(rows, codes, [1, 5])[0], forest.scores(rows, codes)[0])
+
+
+def test_cut_off_catches_half_of_the_known_cases():
+    scores, labels, weights = np.array([9.0, 8, 7, 6, 5, 5]), np.array([1.0, 0, 0, 1, 0, 1]), np.ones(6)
+    cut, f1 = best_cut(scores, labels, weights)
+    assert cut == 5.0 and f1 == pytest.approx(6 / 9) and f1_at(cut, scores, labels, weights) == pytest.approx(f1)
+    assert best_cut(scores, labels * 0, weights) == (float("inf"), 0.0)
+
+
+def test_shallow_model_beats_flagging_every_validation_row(spark):
+    data = os.path.join(data_root(), "sf0.1")
+    labels = load_inputs(spark, data).val.where("label is not null").select("txkey", "label")
+    votes = MQ.fit_shallow_booster(spark, data).join(labels, "txkey").withColumn("one", F.lit(1)).persist()
+    assert binary_f1(votes, "label", "pred").first().f1 > binary_f1(votes, "label", "one").first().f1
