@@ -46,30 +46,29 @@ _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 def text_units(text: str, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(digest, start, stop) of a text's units, with offsets in characters.
 
-    Units are normalised to their words with A-Z in lower case. They are the lines of at least
-    ``width`` words, and runs of ``width`` words chosen by their own hash: of every ``width``
-    neighbouring runs the one of lowest hash is a unit. So any passage of 2 * ``width`` - 1 words
-    that two texts share has a unit in common, wherever it stands in a line."""
+    Units are normalised to their words with A-Z in lower case. They are all lines that hold a
+    word, and runs of ``width`` words chosen by their own hash: of every ``width`` neighbouring
+    runs the one of lowest hash is a unit. So any passage of 2 * ``width`` - 1 words that two texts
+    share has a unit in common, wherever it stands in a line."""
     data = np.frombuffer(text.encode().lower(), np.uint8)
     space = np.concatenate([[True], _IS_SPACE[data], [True]])
     edges = np.flatnonzero(space[1:] != space[:-1])
     first, last = edges[::2], edges[1::2]
-    if len(first) < width:
-        return np.zeros(0, np.int64), first[:0], first[:0]
+    if not len(first):
+        return np.zeros(0, np.int64), first, first
     words = RunHasher(RunHasher(_SPREAD[data]).runs(first, last))
-    begins = np.arange(len(first) - width + 1)
+    begins = np.arange(max(len(first) - width + 1, 0))
     runs = words.runs(begins, begins + width)
     if len(runs) > width:
         lowest = np.lib.stride_tricks.sliding_window_view(runs, width).argmin(axis=1)
         begins = np.unique(lowest + np.arange(len(lowest)))
-    else:
+    elif len(runs):
         begins = np.array([runs.argmin()])
     breaks = np.searchsorted(first, np.flatnonzero(data == 10))
     line = np.unique(np.concatenate([[0], breaks, [len(first)]]))
-    long = np.diff(line) >= width
-    starts = np.concatenate([begins, line[:-1][long]])
-    stops = np.concatenate([begins + width, line[1:][long]])
-    digests = np.concatenate([runs[begins], words.runs(line[:-1][long], line[1:][long])])
+    starts = np.concatenate([begins, line[:-1]])
+    stops = np.concatenate([begins + width, line[1:]])
+    digests = np.concatenate([runs[begins], words.runs(line[:-1], line[1:])])
     characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     return digests.view(np.int64), characters[first[starts]], characters[last[stops - 1]]
 
@@ -79,10 +78,10 @@ def repeated_passages(docs: DataFrame, width: int = 24) -> DataFrame:
 
     Returns doc_id, start and length (in characters of the original text) and first_doc_id, the
     smallest doc_id holding a unit of the passage. The document of smallest doc_id keeps its copy,
-    and repeats within one document are left alone. Overlapping units are joined into one passage.
-    Shared passages of at least 2 * ``width`` - 1 words are always found and shorter ones than
-    ``width`` words never; of a passage that does not fill whole lines, fewer than ``width`` words
-    at either end may stay.
+    and repeats within one document are left alone. Units that overlap, or that one character of
+    white space parts, are joined into one passage. Whole lines are found at any length. Inside
+    lines, shared passages of at least 2 * ``width`` - 1 words are always found and shorter ones
+    than ``width`` words never, and fewer than ``width`` words at either end may stay.
 
     Null and empty texts have no passages. Rows that share a doc_id count as one document."""
 
@@ -102,7 +101,7 @@ def repeated_passages(docs: DataFrame, width: int = 24) -> DataFrame:
     repeats = found.join(firsts, "digest").where("doc_id > first_doc_id")
     order = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("start") <= reached, 0).otherwise(1)
+    opens = F.when(F.col("start") <= reached + 1, 0).otherwise(1)
     passage = F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
     return (
         repeats.withColumn("opens", opens).withColumn("passage", passage)

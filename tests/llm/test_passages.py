@@ -32,6 +32,14 @@ def test_whole_lines_are_cut_exactly(make):
     assert [(r.doc_id, r.start, r.length) for r in found] == [(1, len(prose(7, 20)) + 1, len(line))]
 
 
+def test_short_lines_are_cut_in_short_and_long_texts(make):
+    menu = "Home\nAbout this site\nAll nine words of this footer stand here again"
+    found = repeated_passages(make([f"{prose(6, 40)}\n{menu}", menu, f"{prose(7, 40)}\n{menu.upper()}\n{prose(8, 5)}"])).collect()
+    assert sorted((r.doc_id, r.start, r.length, r.first_doc_id) for r in found) == [
+        (1, 0, len(menu), 0), (2, len(prose(7, 40)) + 1, len(menu), 0)
+    ]
+
+
 def test_repeats_within_a_document_stay_and_empty_tables_work(make):
     assert repeated_passages(make([f"{prose(5, 60)} {prose(5, 60)}"])).count() == 0
     assert repeated_passages(make([])).count() == 0
