@@ -1,4 +1,4 @@
-"""Passages that repeat across documents: found by hashed units, kept where they come first."""
+"""Passages that repeat across or within documents: found by hashed units, kept where they come first."""
 
 from __future__ import annotations
 
@@ -74,11 +74,11 @@ def text_units(text: str, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def repeated_passages(docs: DataFrame, width: int = 24) -> DataFrame:
-    """The passages of each document that an earlier document holds too.
+    """The passages of each document that stand earlier in it, or in an earlier document, too.
 
     Returns doc_id, start and length (in characters of the original text) and first_doc_id, the
-    smallest doc_id holding a unit of the passage. The document of smallest doc_id keeps its copy,
-    and repeats within one document are left alone. Units that overlap, or that one character of
+    smallest doc_id holding a unit of the passage. Of all copies of a unit, the first by doc_id
+    and place in the text is kept, and copies that overlap it stay with it. Units that overlap, or that one character of
     white space parts, are joined into one passage. Whole lines are found at any length. Inside
     lines, shared passages of at least 2 * ``width`` - 1 words are always found and shorter ones
     than ``width`` words never, and fewer than ``width`` words at either end may stay.
@@ -94,11 +94,13 @@ def repeated_passages(docs: DataFrame, width: int = 24) -> DataFrame:
                 yield pd.DataFrame({"digest": digest, "doc_id": ids, "start": start, "stop": stop})
 
     found = docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(units, _UNITS).checkpoint()
+    place = F.struct("doc_id", "start", "stop")
     firsts = (
-        found.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-        .where("first_doc_id < last").drop("last").checkpoint()  # lets Spark split a frequent digest's rows
+        found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+        .select("digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.stop").alias("first_stop"))
+        .checkpoint()  # lets Spark split a frequent digest's rows
     )
-    repeats = found.join(firsts, "digest").where("doc_id > first_doc_id")
+    repeats = found.join(firsts, "digest").where("doc_id > first_doc_id or start >= first_stop")
     order = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("start") <= reached + 1, 0).otherwise(1)
@@ -112,7 +114,7 @@ def repeated_passages(docs: DataFrame, width: int = 24) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, width: int = 24) -> DataFrame:
-    """``docs`` without the passages that an earlier document holds; n_chars follows the text.
+    """``docs`` with only the first copy of each repeated passage; n_chars follows the text.
 
     Every row stays, if need be with an empty text."""
     cuts = repeated_passages(docs, width).groupBy("doc_id").agg(

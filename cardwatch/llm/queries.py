@@ -83,5 +83,5 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passages of documents that an earlier document holds already."""
+    """Passages of documents that stand earlier in the same or an earlier document already."""
     return repeated_passages(_table(spark, data_dir, "documents"))

@@ -34,7 +34,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without the passages that an earlier one holds."""
+    """The documents with only the first copy of each repeated passage."""
     checkpoint_root(spark)
     return without_repeats(docs)
 

@@ -13,7 +13,7 @@ def test_passages_inside_lines_are_found_and_cut(make, odd_texts):
     ]
     docs = make(texts)
     found = repeated_passages(docs).collect()
-    assert {(r.doc_id, r.first_doc_id) for r in found} == {(2, 1), (3, 1), (5 + 12, 5 + 11)}
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(2, 1), (3, 1), (5 + 12, 5 + 11), (5 + 13, 5 + 13)}
     for r in found[:]:
         cut = texts[r.doc_id][r.start:r.start + r.length]
         assert " ".join(cut.lower().split()) in " ".join(texts[r.first_doc_id].lower().split())
@@ -40,7 +40,14 @@ def test_short_lines_are_cut_in_short_and_long_texts(make):
     ]
 
 
-def test_repeats_within_a_document_stay_and_empty_tables_work(make):
-    assert repeated_passages(make([f"{prose(5, 60)} {prose(5, 60)}"])).count() == 0
+def test_only_the_first_copy_within_a_document_stays(make):
+    passage, line = prose(5, 60, line=60), "a short line"
+    docs = make([f"{line}\n{passage}\n{line}\n{passage}\n{prose(8, 30)}\n{passage}\nend", f"{passage}\nrest"])
+    assert [r.text.split() for r in without_repeats(docs).orderBy("doc_id").collect()] == [
+        f"{line} {passage} {prose(8, 30)} end".split(), ["rest"]
+    ]
+
+
+def test_empty_tables(make):
     assert repeated_passages(make([])).count() == 0
     assert without_repeats(make([])).count() == 0
