@@ -7,7 +7,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -15,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .calibration import fit_logistic
+from .near_copies import near_copy_groups
 from .text import held_out, labelled_sample
 
 _TOKEN = re.compile(r"[^\W\d_]+")
 _FLUSH = 200_000
-_COUNTS = "word string, everywhere long, clean long, toxic long, contexts long"
+_COUNTS = "word string, everywhere long, clean long, toxic long, clean_uses long"
 
 
 @dataclass
@@ -73,39 +73,42 @@ def best_runs(hits: list[tuple[int, float]], gap: float) -> list[tuple[int, int,
     return [(start, stop, high - low) for low, high, start, stop in runs]
 
 
-def word_counts(docs: DataFrame, sample: DataFrame) -> DataFrame:
-    """Per word: its count in all texts, in clean and in toxic ones of ``sample``, and its contexts.
+def without_copies(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """``sample`` with one document for each group of near copies and label."""
+    groups = near_copy_groups(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi"))
+    firsts = sample.join(groups.select("doc_id", "component_id"), "doc_id").groupBy("component_id", "toxic")
+    return firsts.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic")
+
 
-    ``contexts`` is a 64-bit mark of the words that stand before it in toxic texts: a word known
-    from copies of one text has few. Workers add up counts before they are shuffled."""
+def word_counts(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """Per word: its uses in all texts, the clean and the toxic texts of ``sample`` that hold it,
+    and its uses in the clean ones. Workers add up counts before they are shuffled."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        everywhere, clean, toxic, contexts = Counter(), Counter(), Counter(), Counter()
+        everywhere, clean, toxic, clean_uses = Counter(), Counter(), Counter(), Counter()
 
         def counts() -> pd.DataFrame:
-            rows = [(w, n, clean[w], toxic[w], contexts[w]) for w, n in everywhere.items()]
-            for counter in (everywhere, clean, toxic, contexts):
+            rows = [(w, n, clean[w], toxic[w], clean_uses[w]) for w, n in everywhere.items()]
+            for counter in (everywhere, clean, toxic, clean_uses):
                 counter.clear()
-            frame = pd.DataFrame(rows, columns=["word", "everywhere", "clean", "toxic", "contexts"])
-            return frame.astype({"contexts": "uint64"}).astype({"contexts": "int64"})
+            return pd.DataFrame(rows, columns=["word", "everywhere", "clean", "toxic", "clean_uses"])
 
         for frame in frames:
             for text, label in zip(frame["text"], frame["toxic"]):
                 words = _TOKEN.findall((text or "").lower())
                 everywhere.update(words)
                 if label == 0:
-                    clean.update(words)
+                    clean.update(set(words))
+                    clean_uses.update(words)
                 elif label == 1:
-                    toxic.update(words)
-                    for before, word in zip(["", *words], words):
-                        contexts[word] |= 1 << (crc32(before.encode()) & 63)
+                    toxic.update(set(words))
                 if len(everywhere) > _FLUSH:
                     yield counts()
         yield counts()
 
     marked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left").select("text", "toxic")
     return marked.mapInPandas(count, _COUNTS).groupBy("word").agg(
-        *[F.sum(c).alias(c) for c in ("everywhere", "clean", "toxic")], F.bit_or("contexts").alias("contexts")
+        *[F.sum(c).alias(c) for c in ("everywhere", "clean", "toxic", "clean_uses")]
     )
 
 
@@ -113,7 +116,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000,
                  max_words: int = 50_000, min_z: float = 3.0) -> ToxicityModel:
     """Learn from up to ``max_labelled`` labelled documents, never from held-out ones.
 
-    Log-odds compare a word's share in toxic and in clean texts. The Dirichlet prior gives each
+    Log-odds compare a word's share in toxic and in clean texts. A text counts each of its words
+    once, and near copies count as one text, so that neither a text that repeats itself nor one that
+    is often copied makes its words look toxic. The Dirichlet prior gives each
     word half a count and a thousandth of its count in the whole corpus, which draws rare words
     towards neutral. Words whose log-odds lie at least ``min_z`` deviations above 0 are kept, the
     clearest ``max_words`` at most, with one deviation taken off, if they are then still more than
@@ -121,22 +126,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000,
     calibrated to a probability."""
     sample = labelled_sample(labels.where(~held_out("doc_id")), "doc_id", "toxic", max_labelled)
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
-    counts = word_counts(docs, sample.where(fold != 4)).checkpoint()
-    total = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("clean", "toxic")]).first()
+    counts = word_counts(docs, without_copies(docs, sample.where(fold != 4)).checkpoint()).checkpoint()
+    total = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("clean", "toxic", "clean_uses")]).first()
     prior = F.lit(0.5) + F.col("everywhere") / 1000
-    free = F.greatest(F.lit(64) - F.bit_count("contexts"), F.lit(0.5))
-    distinct = F.least(F.col("toxic").cast("double"), F.when(free > 0.5, -64 * F.log(free / 64)).otherwise(F.col("toxic")))
-    odds = F.log((distinct + prior) / (total.toxic + 1)) - F.log((F.col("clean") + prior) / (total.clean + 1))
-    spread = F.sqrt(1 / (distinct + prior) + 1 / (F.col("clean") + prior))
+    odds = F.log((F.col("toxic") + prior) / (total.toxic + 1)) - F.log((F.col("clean") + prior) / (total.clean + 1))
+    spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     lexicon = (
-        counts.where("toxic > 0").select("word", "clean", odds.alias("odds"), spread.alias("spread"))
+        counts.where("toxic > 0").select("word", "clean_uses", odds.alias("odds"), spread.alias("spread"))
         .where((F.col("odds") >= min_z * F.col("spread")) & (F.col("odds") - F.col("spread") > math.log(2)))
         .orderBy(F.desc(F.col("odds") / F.col("spread")), "word")
         .limit(max_words).toPandas()
     )
     scores = (lexicon["odds"] - lexicon["spread"]).to_numpy()
     model = ToxicityModel(dict(zip(lexicon["word"], scores)), gap=0.1)
-    rates = (lexicon["clean"].to_numpy() + 0.5) / (total.clean + 1)
+    rates = (lexicon["clean_uses"].to_numpy() + 0.5) / (total.clean_uses + 1)
     model.scale = chance_scale(scores, rates, model.gap)
 
     known = docs.select("doc_id", "text").join(F.broadcast(sample.where(fold == 4)), "doc_id").select(

@@ -67,6 +67,16 @@ def test_toxic_words_are_learned_and_found(spark, make):
     assert found[600].score == found[601].score < 0.5
 
 
+def test_toxic_words_of_fixed_phrases_are_learned_but_not_those_of_copies(spark, make):
+    phrase, copied = "you utter blargh", prose(5000, 90)  # made up for the test
+    texts = [f"{prose(2000 + i, 80)} {phrase if i % 9 == 0 else ''} {prose(4000 + i, 9)}" for i in range(900)]
+    texts += [f"{copied} x{i}" for i in range(100)]
+    labels = labelled(spark, 1000, quality=lambda i: 1, toxic=lambda i: i % 9 == 0 or i >= 900)
+    learned = fit_toxicity(make(texts), labels).odds
+    assert {"utter", "blargh"} <= set(learned)
+    assert not {w for w in copied.split() if len(w) > 5} & set(learned)
+
+
 def test_models_without_labels_or_documents(spark, make):
     none = labelled(spark, 0)
     assert score_toxicity(make(["a b"]), fit_toxicity(make(["a b"]), none)).count() == 1
