@@ -166,7 +166,7 @@ def mixed_documents(docs: DataFrame, block_words: int = 128, seed: int = 0) -> D
         F.max("times").alias("most"), F.min("times").alias("least"), F.sum("words").alias("words"),
     )
     chosen = placed_documents(rows).join(counts, key).withColumn("turn", F.explode(F.sequence(F.lit(1), "most")))
-    parts = F.split(F.ltrim("row.text"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    parts = F.split(F.regexp_replace("row.text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     block = lambda i: F.floor((F.col("start") + i) / block_words)
     part = F.array_join(
         F.filter(parts, lambda _, i: F.coalesce(F.col("times")[block(i)], F.lit(0)) >= F.col("turn")), ""

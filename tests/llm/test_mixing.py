@@ -59,6 +59,15 @@ def test_mix_meets_targets(make, odd_texts):
     assert words == Counter({r.doc_id: r.taken for r in found if r.taken})
 
 
+def test_leading_line_breaks_do_not_shift_blocks(make):
+    docs = make([f"\n\t{prose(i, 200)}" for i in range(40)])
+    taken = {r.doc_id: r.taken for r in mix_report(docs, block_words=16).collect() if r.taken}
+    words = Counter()
+    for r in mixed_documents(docs, block_words=16).collect():
+        words[r.doc_id] += len(r.text.split())
+    assert any(n % 200 for n in taken.values()) and words == taken
+
+
 def test_empty_table(make):
     assert mix_report(make([])).count() == 0
     assert mixed_documents(make([None, ""])).count() == 0
