@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,3 +45,10 @@ def finished(spark: SparkSession, pattern: str) -> list[str]:
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
     found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
     return sorted(str(status.getPath().getParent()) for status in found or [])
+
+
+def written(frame: DataFrame, job: str) -> DataFrame:
+    """``frame`` written as Parquet in a new folder of ``job`` and read back, so later steps never redo it."""
+    path = new_run_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
