@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
+from .merkle import folded, prove_rows, row_digest
 from .mixing import mix_report
 from .near_copies import near_copy_groups
 from .passages import repeated_passages
@@ -20,6 +21,7 @@ from .text import held_out
 from .tokens import pack_documents, token_report
 from .toxicity import fit_toxicity, score_toxicity
 from .vector_search import quantised, top_matches
+from .whitening import whiten, whole_numbers
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +87,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of documents that stand earlier in the same or an earlier document already."""
     return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def row_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of each document's place in the dataset's Merkle tree, and whether a copy still passes.
+
+    Half of the documents are checked in a copy that has lost its line breaks."""
+    docs = _table(spark, data_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copy = F.when(damaged & F.contains("text", F.lit("\n")), row_digest(*fields, F.translate("text", "\n", "")))
+    leaves = docs.select("doc_id", "source", row_digest(*fields, F.col("text")).alias("leaf"), copy.alias("copy"))
+    siblings = F.flatten(F.transform("siblings", lambda s: F.array(s.before, s.after)))
+    return prove_rows(leaves).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        folded(F.coalesce("copy", "leaf"), F.col("siblings")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 32 leading components, scaled to variance 1."""
+    return whiten(whole_numbers(_table(spark, data_dir, "embeddings")), components=32)
