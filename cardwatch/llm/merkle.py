@@ -145,7 +145,8 @@ def prove_rows(leaves: DataFrame) -> DataFrame:
     Documents of a source are ordered by id, null first, then by digest, so repeated rows are leaves of their
     own. The null source comes first among the sources. An empty table gives no rows."""
     group = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    placed = written(numbered(leaves.withColumn("grp", group), "grp", "doc_id", "leaf"), "merkle")
+    hashed = written(leaves.withColumn("grp", group), "merkle")  # finding the ranges reads the rows twice
+    placed = written(numbered(hashed, "grp", "doc_id", "leaf"), "merkle")
     tree = build_tree(placed.select("grp", "place", F.col("leaf").alias("digest"), "nodes"))
     roots = tree.roots().withColumn("all", F.lit(""))
     sources = written(numbered(roots, "all", "grp"), "merkle")

@@ -16,6 +16,7 @@ from .mixing import mix_report
 from .near_copies import near_copy_groups
 from .passages import repeated_passages
 from .quality_rules import quality_verdicts
+from .shared_shingles import similar_groups
 from .site_quality import fit_quality, site_quality
 from .text import held_out
 from .tokens import pack_documents, token_report
@@ -108,3 +109,9 @@ def row_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding along the 32 leading components, scaled to variance 1."""
     return whiten(whole_numbers(_table(spark, data_dir, "embeddings")), components=32)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their five-word shingles; the first of each is kept."""
+    groups = similar_groups(_table(spark, data_dir, "documents"), width=5, percent=85)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

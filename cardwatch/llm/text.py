@@ -6,12 +6,16 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD = re.compile(WORD_PATTERN)
 WORD_BYTES = re.compile(WORD_PATTERN.encode())
+_SPACE_BYTE = re.compile(rb"[\x20\x09-\x0D]")
+_PIECE_BYTES = 1 << 20
 
 
 def labelled_sample(labels: DataFrame, id_col: str, label_col: str, max_rows: int) -> DataFrame:
@@ -30,3 +34,25 @@ def labelled_sample(labels: DataFrame, id_col: str, label_col: str, max_rows: in
 def held_out(id_col: str) -> F.Column:
     """True for the fifth of the ids whose labels no model may learn from."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word, A-Z in lower case. Long texts are read in pieces that end at a space."""
+    data, start, found = text.encode().lower(), 0, [np.zeros(0, np.uint64)]
+    while start < len(data):
+        space = _SPACE_BYTE.search(data, start + _PIECE_BYTES)
+        stop = space.start() if space else len(data)
+        words = WORD_BYTES.findall(data, start, stop)
+        found.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+        start = stop
+    return np.concatenate(found)
+
+
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``width`` neighbouring word hashes."""
+    count = max(len(words) - width + 1, 0)
+    mixed = np.zeros(count, np.uint64)
+    for i in range(width):
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count]
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(32))

@@ -49,7 +49,9 @@ def covariance(vectors: DataFrame, column: str, n: int, sums: list[int | float])
 
     Each task adds up its own products. Their rows are added up in Spark, and the result has width
     squared numbers, whatever the number of vectors."""
-    width, mean = len(sums), np.array([s / max(n, 1) for s in sums])
+    if not sums:
+        return np.zeros((0, 0))
+    width, mean = len(sums), np.array([s / n for s in sums])
 
     def products(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((width, width))
@@ -63,9 +65,7 @@ def covariance(vectors: DataFrame, column: str, n: int, sums: list[int | float])
 
     kind = "row int, products array<double>"
     found = vectors.select(column).mapInPandas(products, kind).groupBy("row").applyInPandas(add, kind).toPandas()
-    if not len(found):
-        return np.zeros((0, 0))
-    total = np.array(found.sort_values("row")["products"].to_list()) / max(n, 1)
+    total = np.array(found.sort_values("row")["products"].to_list()) / n
     return (total + total.T) / 2
 
 
