@@ -207,7 +207,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFr
         found = (shingle_set(t, width) for t in texts)
         return pd.Series([s.view(np.int64) if _set_id(s) == i else None for s, i in zip(found, wanted)], dtype="object")
 
-    read = docs.select(F.col("doc_id").alias("first_id"), "text").join(chosen, "first_id")
+    # A merge join at every size, so that a larger table costs no more for its bytes than a small one.
+    read = docs.select(F.col("doc_id").alias("first_id"), "text").join(chosen.hint("merge"), "first_id")
     members = written(read.select("cluster", "set_id", shingles("text", "set_id").alias("shingles")), "shingles")
     links = confirmed_links(members.where("shingles is not null"), percent)  # null: another text with the same id
     linked = link_components(links, "set_id", "other", "set_id", "grp")
