@@ -17,7 +17,7 @@ rare_city AS (
     CASE WHEN r.scity IS NOT NULL THEN -t.stocn - 1 ELSE t.scity END AS scity
   FROM t LEFT JOIN rare_city r ON t.stocn = r.stocn AND t.scity = r.scity
 ), s2 AS (
-  SELECT * FROM s1 WHERE NOT (split = 'train' AND (mcc IS NULL OR stocn IS NULL))
+  SELECT * FROM s1 WHERE NOT (split = 'train' AND label IS NOT NULL AND (mcc IS NULL OR stocn IS NULL))
 ), hm AS (
   SELECT first(hcefg ORDER BY n DESC, hcefg) AS m FROM (
     SELECT hcefg, count(*) AS n FROM s2 WHERE hcefg IS NOT NULL GROUP BY hcefg)

@@ -80,7 +80,7 @@ def clean(rows: DataFrame, lookup_dir: str, held: DataFrame | None = None, seed:
 
     1. merchant categories seen fewer than 2000 times become -1;
     2. cities with under a fifth of their country's rows become ``-stocn - 1``;
-    3. training rows missing category or country are dropped;
+    3. labelled training rows missing category or country are dropped;
     4. missing status codes become -1;
     5. missing payment types take the mode of the remaining rows;
     6. missing currency codes, then cities, take their country's mode;
@@ -95,7 +95,8 @@ def clean(rows: DataFrame, lookup_dir: str, held: DataFrame | None = None, seed:
     """
     rare_mcc = write_table(C.rare_values(rows, "mcc", S.RARE_MCC_MIN_COUNT), f"{lookup_dir}/rare_mcc")
     rare_city = write_table(C.rare_pairs(rows, "scity", "stocn", S.RARE_CITY_MIN_SHARE), f"{lookup_dir}/rare_city")
-    kept = C.drop_incomplete(rows, ["mcc", "stocn"], F.col(S.SPLIT) == "train")
+    labelled = (F.col(S.SPLIT) == "train") & F.col(S.LABEL).isNotNull()
+    kept = C.drop_incomplete(rows, ["mcc", "stocn"], labelled)
     cities = C.recode_pairs(kept.select("stocn", "scity"), "scity", "stocn", rare_city)
     payment = write_table(mode_table(kept, "hcefg"), f"{lookup_dir}/payment_mode")
     currency = write_table(mode_table(kept, "csmcu", "stocn"), f"{lookup_dir}/currency_mode")

@@ -97,3 +97,11 @@ def test_drop_incomplete_only_drops_training_rows(spark):
                                "split string, mcc int")
     out = C.drop_incomplete(df, ["mcc"], F.col("split") == "train").collect()
     assert sorted((r.split, r.mcc) for r in out) == [("test", None), ("train", 1), ("val", None)]
+
+
+def test_unlabelled_training_rows_stay(spark, odd):
+    """Only labelled rows may be dropped for a missing category: the others still need a prediction."""
+    raw = spark.read.parquet(f"{odd}/txn_train.parquet").where("label is null")
+    cleaned = Q.clean_transactions(spark, odd).where("split = 'train' and label is null")
+    assert raw.where("mcc is null or stocn is null").count() > 0
+    assert cleaned.count() == raw.count()

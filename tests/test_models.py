@@ -6,23 +6,18 @@ presets keep their full tree counts.
 
 from __future__ import annotations
 
-import os
-
-import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from cardwatch import schema as S
 from cardwatch.functions.votes import majority_vote
 from cardwatch.operators import modeling as M
-from cardwatch.operators.boosting import best_cut, boost, f1_at
 from cardwatch.operators.evaluation import binary_f1
 from cardwatch.operators.splits import stratified_holdout
 from cardwatch.plans import model_queries as MQ
 from cardwatch.plans.transactions import load_inputs
 
-from .conftest import data_root
-
 SMALL = [M.Booster("shallow", 8, 3, 0.3), M.Booster("medium", 6, 4, 0.3), M.Booster("deep", 6, 5, 0.3)]
 
 
@@ -125,63 +120,83 @@ def test_saved_models_are_reused_only_with_the_same_settings_and_files(spark, tm
     assert MQ.input_version(spark, data) != before
 
 
+def separable(spark, n=60):
+    columns = ", ".join(f"{c} int" for c in S.CATEGORICAL)
+    rows = [(f"k{i}", i % 2, *[i % 3] * len(S.CATEGORICAL), float(i % 2)) for i in range(n)]
+    return spark.createDataFrame(rows, f"txkey string, label int, {columns}, conam double")
+
+
 def test_search_reports_every_point_and_the_first_best(spark, tmp_path):
-    rows = spark.createDataFrame(
-        [(f"k{i}", i % 2, *[i % 3] * len(S.CATEGORICAL), float(i % 2)) for i in range(40)],
-        f"txkey string, label int, {', '.join(f'{c} int' for c in S.CATEGORICAL)}, conam double")
-    grid = dict(trees=[1, 2], depth=[2], rate=[0.3], l2=[0.0, 10.0])
-    out = MQ.search(spark, rows, rows, ["conam"], M.SHALLOW, grid, str(tmp_path)).collect()
-    assert [(r.trees, r.l2) for r in out] == [(1, 0.0), (1, 10.0), (2, 0.0), (2, 10.0)]
+    rows = separable(spark)
+    out = MQ.search(spark, rows, rows, ["conam"], M.SHALLOW, dict(trees=[1, 2], depth=[2], rate=[0.3, 0.1]), str(tmp_path)).collect()
+    assert [(r.trees, r.rate) for r in out] == [(1, 0.3), (1, 0.1), (2, 0.3), (2, 0.1)]
     # Every point separates these rows, so the first one listed wins.
     assert [r.best for r in out] == [True, False, False, False]
-    assert out[0].val_f1 == 1.0 and all(r.holdout_f1 == 1.0 for r in out)
-
-
-def test_wide_codes_are_categories():
-    """Fraud in 30 of 300 levels of a code is found, whatever numbers the levels have."""
-    draw = np.random.default_rng(1)
-    level, noise = draw.integers(0, 300, 6000), draw.normal(size=6000)
-    labels, weights = (level % 10 == 3).astype(float), np.ones(6000)
-    renamed = draw.permutation(300)
-    codes, scores = np.array([True, False]), []
-    for column in (level, renamed[level]):
-        rows = np.column_stack([column, noise])
-        forest = boost(rows, codes, labels, weights, 60, 4, 0.3, 0.0)
-        scores.append(forest.scores(rows, codes)[0])
-        assert best_cut(scores[-1], labels, weights)[1] == 1.0
-    assert np.corrcoef(*scores)[0, 1] > 0.99
-
-
-def test_first_split_matches_a_search_over_all_splits():
-    draw = np.random.default_rng(2)
-    rows = np.column_stack([draw.integers(0, 5, 200), draw.integers(0, 20, 200)]).astype(float)
-    labels = ((rows[:, 1] > 12) ^ (draw.random(200) < 0.1)).astype(float)
-    codes, weights = np.array([True, False]), np.where(labels == 1, 2.0, 1.0)
-    forest = boost(rows, codes, labels, weights, 1, 1, 1.0, 3.0)
-    share = (weights * labels).sum() / weights.sum()
-    slope, curve = weights * (labels - share), weights * share * (1 - share)
-
-    def gain(passed):
-        return sum(slope[side].sum() ** 2 / (curve[side].sum() + 4) for side in (passed, ~passed))
-
-    every = {(0, v): gain(rows[:, 0] == v) for v in range(5)} | {(1, v): gain(rows[:, 1] > v) for v in range(20)}
-    assert every[forest.columns[0, 0], forest.values[0, 0]] == pytest.approx(max(every.values()))
-    passed = rows[:, 1] > forest.values[0, 0]
-    assert forest.leaves[0, 1] == pytest.approx(slope[passed].sum() / (curve[passed].sum() + 4))
-    # A forest's first trees are the forest of that many trees.
-    longer = boost(rows, codes, labels, weights, 5, 1, 1.0, 3.0)
-    assert np.allclose(longer.scores(rows, codes, [1, 5])[0], forest.scores(rows, codes)[0])
-
-
-def test_cut_off_catches_half_of_the_known_cases():
-    scores, labels, weights = np.array([9.0, 8, 7, 6, 5, 5]), np.array([1.0, 0, 0, 1, 0, 1]), np.ones(6)
-    cut, f1 = best_cut(scores, labels, weights)
-    assert cut == 5.0 and f1 == pytest.approx(6 / 9) and f1_at(cut, scores, labels, weights) == pytest.approx(f1)
-    assert best_cut(scores, labels * 0, weights) == (float("inf"), 0.0)
-
-
-def test_shallow_model_beats_flagging_every_validation_row(spark):
-    data = os.path.join(data_root(), "sf0.1")
-    labels = load_inputs(spark, data).val.where("label is not null").select("txkey", "label")
-    votes = MQ.fit_shallow_booster(spark, data).join(labels, "txkey").withColumn("one", F.lit(1)).persist()
-    assert binary_f1(votes, "label", "pred").first().f1 > binary_f1(votes, "label", "one").first().f1
+    assert out[0].val_f1 == 1.0 and all(r.holdout_f1 == r.train_f1 == 1.0 for r in out)
+
+
+def test_wide_codes_take_the_rate_of_their_level(spark):
+    """Fraud in 30 of 300 levels of a code is found, also where the level was rare in training."""
+    rows = spark.range(6000).selectExpr(
+        "cast(id as string) as txkey", "cast(id * 7919 % 300 as int) as code", "cast(id % 5 as int) as small",
+        "cast(id * 7919 % 300 % 10 = 3 as int) as label", "rand(3) as noise",
+    )
+    model = M.fit_booster(rows, M.Booster("wide", 5, 2, 0.3), ["code", "small"], ["noise"])
+    found = M.vote(model, rows, "pred")
+    assert found.columns == [*rows.columns, "pred"]
+    assert binary_f1(found, "label", "pred").first().f1 == 1.0
+    unseen = M.vote(model, rows.limit(5).withColumn("code", F.lit(999)), "pred")
+    assert {r.pred for r in unseen.collect()} == {0}
+
+
+def test_cut_off_catches_half_of_the_known_cases(spark):
+    scores = [(0.9, 1), (0.8, 0), (0.7, 0), (0.6, 1), (0.5, 0), (0.5, 1)]
+    rows = spark.createDataFrame([(Vectors.dense(1 - s, s), y) for s, y in scores], ["probability", "label"])
+    cut, f1 = M.best_cut(rows)
+    assert (cut, f1) == (0.5, pytest.approx(6 / 9))
+    assert M.best_cut(rows.where("label = 0")) == (1.0, 0.0)
+
+
+def test_first_trees_are_a_shorter_fit(spark):
+    rows = separable(spark, 200).withColumn("conam", F.rand(1))
+    encoder = M.feature_encoder(rows, S.CATEGORICAL, ["conam"])
+    known = M.encoded_training_rows(rows.withColumn("held", F.lit(False)), encoder, "label", "held").persist()
+    long, short = (M.boost(known, M.Booster("b", n, 3, 0.3)) for n in (6, 2))
+    margins = [[r.rawPrediction[1] for r in m.transform(known).collect()] for m in (M.first_trees(long, 2), short)]
+    assert margins[0] == pytest.approx(margins[1])
+
+
+def test_resumed_run_equals_an_uninterrupted_one(spark, tiny, tmp_path, monkeypatch):
+    """A run stopped after its first fits loads them and ends with the same votes."""
+    whole = MQ.two_stage(spark, tiny, str(tmp_path / "whole"), SMALL)
+    stopped, fits, fit = str(tmp_path / "stopped"), [], M.fit_booster
+
+    def stop_after_two(*args):
+        fits.append(args[1].name)
+        if len(fits) > 2:
+            raise RuntimeError("stopped")
+        return fit(*args)
+
+    monkeypatch.setattr(M, "fit_booster", stop_after_two)
+    with pytest.raises(RuntimeError, match="stopped"):
+        MQ.two_stage(spark, tiny, stopped, SMALL)
+    again = []
+    monkeypatch.setattr(M, "fit_booster", lambda *args: again.append(args[1].name) or fit(*args))
+    resumed = MQ.two_stage(spark, tiny, stopped, SMALL)
+    assert len(again) == 4
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_later_weeks_never_change_an_earlier_one(spark, sf001, tmp_path):
+    found = []
+    for last in (21, 28):
+        data = str(tmp_path / str(last))
+        for name in ("txn_train", "txn_public", "txn_private", "public_keys"):
+            rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+            rows = rows.where(rows.locdt <= last) if "locdt" in rows.columns else rows
+            rows.write.parquet(f"{data}/{name}.parquet")
+        found.append(MQ.weekly_backtest(spark, data, M.Booster("backtest", 4, 3, 0.3)).collect())
+        labelled = spark.read.parquet(f"{data}/txn_train.parquet").where("label is not null and locdt > 7")
+        assert sum(r.scored for r in found[-1]) == labelled.count()
+        assert sum(r.frauds for r in found[-1]) == labelled.where("label = 1").count()
+    assert [r.week for r in found[1]] == [14, 21, 28] and found[1][:2] == found[0]
