@@ -153,16 +153,22 @@ def file_licences(files: DataFrame, templates: dict[str, str] | None = None, lea
     speak of a licence with ``templates``, by the cosine of TF-IDF vectors. A file without a notice of its own takes the licence of the
     nearest directory above it that holds a licence file (LICENSE, COPYING, NOTICE); ``origin`` is
     then that directory, and the file's own path otherwise. Where a directory has several licence
-    files, the closest match counts. Files with no licence in reach have nulls.
+    files, the closest match counts. Files with no licence in reach have nulls, and so has the licence of
+    files whose nearest LICENSE or COPYING file matches no template.
 
     Null and empty texts have no notice, rows without a path are left out, and rows that share a
     path count as one file."""
     own = own_licences(files.select("path", "text"), templates or TEMPLATES, least).checkpoint()
     paths = files.where("path is not null").select("path").distinct()
     paths = paths.withColumn("directory", F.regexp_replace("path", "/?[^/]*$", ""))
-    granted = own.where(F.col("path").rlike(_LICENCE_FILE)).withColumn(
-        "above", F.regexp_replace("path", "/?[^/]*$", "")
-    ).groupBy("above").agg(F.max_by(F.struct("licence", "similarity"), F.struct("rank", "similarity", "licence")).alias("grant"))
+    # A licence file of unknown terms ends the search as well: what lies above does not hold below it.
+    files_above = paths.where(F.col("path").rlike(_LICENCE_FILE)).join(own, "path", "left").where(
+        F.col("licence").isNotNull() | ~F.col("path").rlike(r"(?i)notice[^/]*$")
+    )
+    order = F.struct(F.coalesce("rank", F.lit(-1)), "similarity", "licence")
+    granted = files_above.groupBy(F.col("directory").alias("above")).agg(
+        F.max_by(F.struct("licence", "similarity"), order).alias("grant")
+    )
     parts = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     # Directories are resolved once each, however many files they hold.

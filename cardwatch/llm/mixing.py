@@ -78,17 +78,22 @@ def placed_documents(docs: DataFrame) -> DataFrame:
 
 
 def block_draws(targets: DataFrame, block_words: int, shard_blocks: int = 1024, seed: int = 0) -> DataFrame:
-    """The mix as (shard, slot, source_key, block): which block of which source fills each slot.
+    """The mix as (shard, slot, source_key, block, drawn): which block of which source fills each slot.
 
-    Each source gets as many slots as its target fills. All slots are dealt over the shards in one
+    Each source gets as many slots as its target fills, and ``drawn`` is the number of words taken
+    from the block's start. Only a source's last draw takes a part of a block, so that its words meet
+    the target whatever its size. All slots are dealt over the shards in one
     pseudorandom order, so the sources' counts per shard are a multinomial draw on the condition
     that their totals meet the targets. A source's slots run through its blocks in a pseudorandom
-    order, a new one each time all blocks are used, so no block is repeated before every other."""
+    order, a new one each time all blocks are used, so no block is repeated before every other.
+    The short block at a source's end comes last in each turn."""
     spark = targets.sparkSession
-    blocks = F.ceil(F.col("source_size") / block_words)
-    draws = F.coalesce(F.round(F.col("target") * blocks / F.nullif("source_size", F.lit(0))), F.lit(0)).cast("long")
+    size, wanted = F.col("source_size"), F.round("target").cast("long")
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    plan = targets.select(key.alias("source_key"), blocks.alias("blocks"), draws.alias("draws")).where("draws > 0")
+    plan = targets.where((size > 0) & (wanted > 0)).select(
+        key.alias("source_key"), F.ceil(size / block_words).alias("blocks"), size.alias("words"),
+        F.floor(wanted / size).alias("turns"), (wanted % size).alias("rest"),
+    ).withColumn("draws", F.col("turns") * F.col("blocks") + F.ceil(F.col("rest") / block_words))
     everyone = Window.partitionBy()
     before = Window.orderBy("source_key").rowsBetween(Window.unboundedPreceding, -1)
     plan = plan.withColumn("slots", F.sum("draws").over(everyone)).withColumn(
@@ -100,30 +105,34 @@ def block_draws(targets: DataFrame, block_words: int, shard_blocks: int = 1024,
     draw = F.explode(F.sequence("low", F.least(F.col("low") + step, "draws") - 1))
     slots = runs.repartition(tasks, "source_key", "low").withColumn("draw", draw)
     slot = permuted(F.col("first") + F.col("draw"), F.col("slots"), seed, "slot")
-    block = permuted(
-        F.col("draw") % F.col("blocks"), F.col("blocks"), seed, F.col("source_key"),
-        F.floor(F.col("draw") / F.col("blocks")),
-    )
-    return slots.select(slot.alias("slot"), "source_key", block.alias("block")).withColumn(
-        "shard", F.floor(F.col("slot") / shard_blocks)
-    )
+    turn, place, full = F.floor(F.col("draw") / F.col("blocks")), F.col("draw") % F.col("blocks"), F.col("blocks") - 1
+    mixed = permuted(place, F.greatest(full, F.lit(1)), seed, F.col("source_key"), turn)
+    left = F.when(turn < F.col("turns"), F.col("words")).otherwise(F.col("rest")) - place * block_words
+    return slots.select(
+        slot.alias("slot"), "source_key", F.when(place < full, mixed).otherwise(full).alias("block"),
+        F.least(left, F.lit(block_words)).alias("drawn"),
+    ).withColumn("shard", F.floor(F.col("slot") / shard_blocks))
 
 
-def taken_blocks(placed: DataFrame, draws: DataFrame, block_words: int) -> DataFrame:
-    """Per document and block of its stream: its words there and how often the mix takes the block.
+def mixed_blocks(placed: DataFrame, draws: DataFrame, block_words: int) -> DataFrame:
+    """The mix by shard and slot: each row is what one document gives to the block that fills the slot.
 
-    Documents without words have one row with no block."""
+    Blocks are joined by source and index. Rows hold the columns of ``placed``, shard, slot, begin (the
+    document's words before the piece) and taken, its number of words. Documents that the mix does not
+    take have a row without a slot and 0 words."""
     last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
     first = F.floor(F.col("start") / block_words)
     pieces = placed.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))))
-    begin, end = F.col("block") * block_words, (F.col("block") + 1) * block_words
-    words = F.least(end, F.col("start") + F.col("size")) - F.greatest(begin, "start")
-    times = draws.groupBy("source_key", "block").agg(F.count(F.lit(1)).alias("times"))
+    offset = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
+    begin = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
+    words = F.least(F.lit(block_words) - offset, F.col("size") - begin)
+    pieces = pieces.withColumns({"offset": offset, "begin": begin, "words": words})
+    taken = F.greatest(F.least("words", F.col("drawn") - F.col("offset")), F.lit(0))
     # The planner takes the drawn blocks for as few as the sources they come from, and would
     # broadcast them.
-    return pieces.withColumn("words", F.coalesce(words, F.lit(0))).join(
-        times.hint("merge"), ["source_key", "block"], "left"
-    ).fillna(0, ["times"])
+    return pieces.join(draws.hint("merge"), ["source_key", "block"], "left").withColumn(
+        "taken", F.when(F.col("drawn").isNull(), 0).otherwise(taken)
+    ).drop("offset", "words", "drawn", "block")
 
 
 def _sized(docs: DataFrame, *more: Column) -> DataFrame:
@@ -138,15 +147,14 @@ def mix_report(docs: DataFrame, block_words: int = 128, seed: int = 0) -> DataFr
     size 0 and null sources are one source. Reruns with the same seed agree."""
     sized = _sized(docs)
     targets = source_targets(sized)
-    taken = taken_blocks(placed_documents(sized), block_draws(targets, block_words, seed=seed), block_words)
-    rows = taken.groupBy("source_key", "segment", "place").agg(
-        F.first("doc_id").alias("doc_id"), F.first("size").alias("size"),
-        F.sum(F.col("words") * F.col("times")).alias("taken"),
+    mix = mixed_blocks(placed_documents(sized), block_draws(targets, block_words, seed=seed), block_words)
+    rows = mix.groupBy("source_key", "segment", "place").agg(
+        F.first("doc_id").alias("doc_id"), F.first("size").alias("size"), F.sum("taken").alias("taken")
     )
     named = targets.select(
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"), "source_size", "target"
     )
-    return rows.join(F.broadcast(named), "source_key").select("doc_id", "size", "source_size", "target", "taken")
+    return rows.join(named, "source_key").select("doc_id", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame, block_words: int = 128, seed: int = 0) -> DataFrame:
@@ -158,21 +166,19 @@ def mixed_documents(docs: DataFrame, block_words: int = 128, seed: int = 0) -> D
     are left out, and so are those without words."""
     targets = source_targets(_sized(docs))
     draws = block_draws(targets, block_words, seed=seed)
-    rows = _sized(docs, F.struct("*").alias("row"))
     key = ["source_key", "segment", "place"]
-    taken = taken_blocks(placed_documents(_sized(docs)), draws, block_words).where("times > 0")
-    counts = taken.groupBy(*key).agg(
-        F.map_from_entries(F.collect_list(F.struct("block", "times"))).alias("times"),
-        F.max("times").alias("most"), F.min("times").alias("least"), F.sum("words").alias("words"),
+    mix = mixed_blocks(placed_documents(_sized(docs)), draws, block_words).where("taken > 0")
+    # The n-th time that a piece is taken belongs to the document's n-th copy.
+    turn = F.row_number().over(Window.partitionBy(*key, "begin").orderBy(F.desc("taken"), "slot"))
+    copies = mix.withColumn("turn", turn).groupBy(*key, "turn").agg(
+        F.array_sort(F.collect_list(F.struct("begin", "taken"))).alias("pieces"), F.sum("taken").alias("words")
     )
-    chosen = placed_documents(rows).join(counts, key).withColumn("turn", F.explode(F.sequence(F.lit(1), "most")))
+    chosen = placed_documents(_sized(docs, F.struct("*").alias("row"))).join(copies, key)
     parts = F.split(F.regexp_replace("row.text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    block = lambda i: F.floor((F.col("start") + i) / block_words)
-    part = F.array_join(
-        F.filter(parts, lambda _, i: F.coalesce(F.col("times")[block(i)], F.lit(0)) >= F.col("turn")), ""
-    )
-    whole = (F.col("words") == F.col("size")) & (F.col("least") >= F.col("turn"))
-    text = F.when(whole, F.col("row.text")).otherwise(part)
+    piece = lambda words: lambda p: F.array_join(F.slice(words, p.begin.cast("int") + 1, p.taken.cast("int")), "")
+    # The text is split once: inside the outer function its words are a value, not an expression.
+    part = F.transform(F.array(parts), lambda words: F.array_join(F.transform("pieces", piece(words)), ""))[0]
+    text = F.when(F.col("words") == F.col("size"), F.col("row.text")).otherwise(part)
     return chosen.select("row.*", text.alias("_mixed")).withColumns(
         {"text": F.col("_mixed"), "n_chars": F.length("_mixed").cast("long")}
     ).select(docs.columns)

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_LINE_WORDS = 3
 _BASE = 0x5851F42D4C957F2D
 _UNITS = "digest long, doc_id long, start long, stop long"
 
@@ -46,8 +47,8 @@ _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 def text_units(text: str, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(digest, start, stop) of a text's units, with offsets in characters.
 
-    Units are normalised to their words with A-Z in lower case. They are all lines that hold a
-    word, and runs of ``width`` words chosen by their own hash: of every ``width`` neighbouring
+    Units are normalised to their words with A-Z in lower case. They are all lines of three
+    words or more, as shorter ones such as a lone brace repeat in any text, and runs of ``width`` words chosen by their own hash: of every ``width`` neighbouring
     runs the one of lowest hash is a unit. So any passage of 2 * ``width`` - 1 words that two texts
     share has a unit in common, wherever it stands in a line."""
     data = np.frombuffer(text.encode().lower(), np.uint8)
@@ -66,9 +67,10 @@ def text_units(text: str, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         begins = np.array([runs.argmin()])
     breaks = np.searchsorted(first, np.flatnonzero(data == 10))
     line = np.unique(np.concatenate([[0], breaks, [len(first)]]))
-    starts = np.concatenate([begins, line[:-1]])
-    stops = np.concatenate([begins + width, line[1:]])
-    digests = np.concatenate([runs[begins], words.runs(line[:-1], line[1:])])
+    full = np.flatnonzero(np.diff(line) >= _LINE_WORDS)
+    starts = np.concatenate([begins, line[full]])
+    stops = np.concatenate([begins + width, line[full + 1]])
+    digests = np.concatenate([runs[begins], words.runs(line[full], line[full + 1])])
     characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     return digests.view(np.int64), characters[first[starts]], characters[last[stops - 1]]
 
@@ -79,7 +81,7 @@ def repeated_passages(docs: DataFrame, width: int = 24) -> DataFrame:
     Returns doc_id, start and length (in characters of the original text) and first_doc_id, the
     smallest doc_id holding a unit of the passage. Of all copies of a unit, the first by doc_id
     and place in the text is kept, and copies that overlap it stay with it. Units that overlap, or that one character of
-    white space parts, are joined into one passage. Whole lines are found at any length. Inside
+    white space parts, are joined into one passage. Whole lines of three words or more are found. Inside
     lines, shared passages of at least 2 * ``width`` - 1 words are always found and shorter ones
     than ``width`` words never, and fewer than ``width`` words at either end may stay.
 

@@ -24,6 +24,9 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _BATCH_CHARS = 1 << 20
 _REMEMBERED = 200_000
+# Texts are encoded in segments of about this many characters.
+_SEGMENT_CHARS = 100_000
+_SEGMENT_EDGE = re.compile(r"(?<=\S)[ \n]")
 # How byte-level vocabularies split a text before they join bytes.
 _BYTE_LEVEL_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -94,6 +97,35 @@ def byte_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def segments(text: str) -> Iterator[str]:
+    """The text cut where white space follows other characters, which no token crosses."""
+    start = 0
+    while start < len(text):
+        edge = _SEGMENT_EDGE.search(text, start + _SEGMENT_CHARS)
+        stop = edge.start() if edge else len(text)
+        yield text[start:stop]
+        start = stop
+
+
+@lru_cache(maxsize=4)
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def byte_ids(text: str, vocabulary: str) -> np.ndarray:
+    """Ids of the text under a byte-level vocabulary.
+
+    ``tiktoken`` fails on runs of about a million spaces, so segments that a very long run makes long go
+    to the ``tokenizers`` library, which gives the same ids but takes several times longer."""
+    encoding, found = byte_encoding(vocabulary), [np.zeros(0, np.uint32)]
+    for part in segments(text):
+        if len(part) < 2 * _SEGMENT_CHARS:
+            found.append(encoding.encode_to_numpy(part, allowed_special="all"))
+        else:
+            found.append(np.array(_tokenizer(vocabulary).encode(part, add_special_tokens=False).ids, np.uint32))
+    return np.concatenate(found)
+
+
 def token_count(text: F.Column, vocabulary: str) -> F.Column:
     """Number of tokens of each text under the vocabulary file, no special tokens added.
 
@@ -135,11 +167,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, max_length: int = 1024, end
         raise ValueError("max_length must be a power of two")
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = byte_encoding(vocabulary)
         for frame in frames:
             rows, held = [], 0
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(byte_ids(text or "", vocabulary), end_id).astype("<u4")
                 for start, length in binary_pieces(len(ids), max_length):
                     rows.append((doc_id, start, length, ids[start:start + length].tobytes(), len(ids)))
                 held += len(ids)

@@ -33,27 +33,29 @@ class ToxicityModel:
     slope: float = 1.0
 
     def passages(self, text: str) -> tuple[list[tuple[int, int, float]], float]:
-        """All passages of positive score, as (first word, end, score), and the text's evidence.
+        """The toxic passages, as (first word, end, score), and the text's evidence.
 
         Under clean text the best passage of n words exceeds a score s with a chance of about n *
         exp(-scale * s), so the evidence is scale * s - log(n): extreme values of long and short
-        texts compare."""
+        texts compare. A passage is toxic if that chance is at most one in twenty."""
         words = _TOKEN.findall(text.lower())
         hits = [(i, self.odds[w]) for i, w in enumerate(words) if w in self.odds]
-        found = best_runs(hits, self.gap)
+        found, length = best_runs(hits, self.gap), np.log(len(words) + 1)
         best = max((score for _, _, score in found), default=0.0)
-        return found, self.scale * best - np.log(len(words) + 1)
+        toxic = [run for run in found if self.scale * run[2] - length >= math.log(20)]
+        return toxic, self.scale * best - length
 
     def probability(self, evidence: float) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.intercept + self.slope * evidence, -500, 500))))
 
 
 def best_runs(hits: list[tuple[int, float]], gap: float) -> list[tuple[int, int, float]]:
-    """All maximal runs (start, stop, score) of a sequence, in one pass over its scored places.
+    """All maximal runs (start, stop, score) of a sequence, in time linear in its scored places.
 
     Places that are not in ``hits`` score ``-gap``. A run joins an earlier one when the stretch
     between them costs less than either brings; no run can be made better by growing or
-    shrinking."""
+    shrinking. Each run remembers the last one before it that began at a lower sum, so the runs between
+    are never looked at again."""
     total, behind, runs = 0.0, 0, []
     for place, score in hits:
         total -= gap * (place - behind)
@@ -61,16 +63,17 @@ def best_runs(hits: list[tuple[int, float]], gap: float) -> list[tuple[int, int,
         total, behind = high, place + 1
         if score <= 0:
             continue
+        lower = len(runs) - 1
         while True:
-            j = len(runs) - 1
-            while j >= 0 and runs[j][0] >= low:
-                j -= 1
-            if j < 0 or runs[j][1] >= high:
+            while lower >= 0 and runs[lower][0] >= low:
+                lower = runs[lower][4]
+            if lower < 0 or runs[lower][1] >= high:
                 break
-            low, start = runs[j][0], runs[j][2]
-            del runs[j:]
-        runs.append((low, high, start, place + 1))
-    return [(start, stop, high - low) for low, high, start, stop in runs]
+            joined, lower = lower, runs[lower][4]
+            low, start = runs[joined][0], runs[joined][2]
+            del runs[joined:]
+        runs.append((low, high, start, place + 1, lower))
+    return [(start, stop, high - low) for low, high, start, stop, _ in runs]
 
 
 def without_copies(docs: DataFrame, sample: DataFrame) -> DataFrame:
@@ -112,30 +115,32 @@ def word_counts(docs: DataFrame, sample: DataFrame) -> DataFrame:
     )
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000,
-                 max_words: int = 50_000, min_z: float = 3.0) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000, min_z: float = 3.0,
+                 prior_words: float = 1_000.0) -> ToxicityModel:
     """Learn from up to ``max_labelled`` labelled documents, never from held-out ones.
 
     Log-odds compare a word's share in toxic and in clean texts. A text counts each of its words
     once, and near copies count as one text, so that neither a text that repeats itself nor one that
-    is often copied makes its words look toxic. The Dirichlet prior gives each
-    word half a count and a thousandth of its count in the whole corpus, which draws rare words
-    towards neutral. Words whose log-odds lie at least ``min_z`` deviations above 0 are kept, the
-    clearest ``max_words`` at most, with one deviation taken off, if they are then still more than
-    twice as common in toxic texts. A fifth of the sample has no part in that; on it the evidence is
+    is often copied makes its words look toxic. The Dirichlet prior adds ``prior_words`` words, shared out by
+    how common each is in the whole corpus, and half a count for each labelled word to both kinds of text. Its weight is
+    the same for any number of unlabelled texts. Words whose log-odds lie at least ``min_z``
+    deviations above 0 are kept, with one deviation taken off, if they are then still more than
+    twice as common in toxic texts. They are among the words of the labelled texts, so ``max_labelled`` bounds them. A fifth of the sample has no part in that; on it the evidence is
     calibrated to a probability."""
     sample = labelled_sample(labels.where(~held_out("doc_id")), "doc_id", "toxic", max_labelled)
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     counts = word_counts(docs, without_copies(docs, sample.where(fold != 4)).checkpoint()).checkpoint()
-    total = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("clean", "toxic", "clean_uses")]).first()
-    prior = F.lit(0.5) + F.col("everywhere") / 1000
-    odds = F.log((F.col("toxic") + prior) / (total.toxic + 1)) - F.log((F.col("clean") + prior) / (total.clean + 1))
+    known = F.count_if((F.col("clean") > 0) | (F.col("toxic") > 0)).alias("known")
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("everywhere", "clean", "toxic", "clean_uses")]
+    total = counts.agg(known, *sums).first()
+    prior = F.lit(0.5) + F.col("everywhere") * (prior_words / max(total.everywhere, 1))
+    added = 0.5 * total.known + prior_words
+    odds = F.log((F.col("toxic") + prior) / (total.toxic + added)) - F.log((F.col("clean") + prior) / (total.clean + added))
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     lexicon = (
         counts.where("toxic > 0").select("word", "clean_uses", odds.alias("odds"), spread.alias("spread"))
         .where((F.col("odds") >= min_z * F.col("spread")) & (F.col("odds") - F.col("spread") > math.log(2)))
-        .orderBy(F.desc(F.col("odds") / F.col("spread")), "word")
-        .limit(max_words).toPandas()
+        .orderBy("word").toPandas()
     )
     scores = (lexicon["odds"] - lexicon["spread"]).to_numpy()
     model = ToxicityModel(dict(zip(lexicon["word"], scores)), gap=0.1)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 _INDEX_ROWS = 16_384
 _QUERY_ROWS = 4_096
 _AT_ONCE = 256
+_PAIRS = 1 << 17
 
 
 def quantised(vectors: DataFrame, levels: int = 64) -> DataFrame:
@@ -109,12 +110,15 @@ class ImpactIndex:
         for impact, postings in self.segments:
             partial += impact * (weights @ postings.astype(weights.dtype))
             left = (impact - 1) * most
-            if (left[:, 0] < np.ptp(partial, axis=1)).all():
+            if (left[:, 0] < np.ptp(partial, axis=1)).any():
                 possible = ~own & (partial + left >= np.partition(partial, place, axis=1)[:, [place]])
                 if possible.sum() <= 16 * k * len(query_ids):
                     break
         rows, cols = np.nonzero(possible)
-        scores = np.einsum("ij,ij->i", queries[rows], self.vectors[cols])
+        scores = np.concatenate([
+            np.einsum("ij,ij->i", queries[rows[i:i + _PAIRS]], self.vectors[cols[i:i + _PAIRS]])
+            for i in range(0, len(rows) + 1, _PAIRS)
+        ])
         order = np.lexsort((self.ids[cols], -scores, rows))
         rows, cols, scores = rows[order], cols[order], scores[order]
         place = np.arange(len(rows)) - np.searchsorted(rows, rows)

@@ -14,7 +14,7 @@ def test_own_notice_then_nearest_licence_file(spark):
     found = {r.path: (r.licence, r.origin) for r in file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
     assert found == {
         "LICENSE": ("Proprietary", "LICENSE"), "a/LICENSE": ("MIT", "a/LICENSE"), "a/b/one.txt": ("MIT", "a"),
-        "a/b/two.txt": ("Apache-2.0", "a/b/two.txt"), "a/b/c/COPYING": ("MIT", "a"), "a/b/c/three.txt": ("MIT", "a"),
+        "a/b/two.txt": ("Apache-2.0", "a/b/two.txt"), "a/b/c/COPYING": (None, "a/b/c"), "a/b/c/three.txt": (None, "a/b/c"),
         "ab/four.txt": ("Proprietary", ""), "a/five.txt": ("MIT", "a"), "a/six.txt": ("MIT", "a/six.txt"),
     }
 

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.llm.mixing import mix_report, mixed_documents, permuted
+from cardwatch.llm.mixing import block_draws, mix_report, mixed_documents, permuted
 
 from .conftest import prose
 
@@ -49,7 +50,7 @@ def test_mix_meets_targets(make, odd_texts):
     expected = plain_targets(sizes)
     for s in sizes:
         assert targets[s] == pytest.approx(expected[s])
-        assert abs(taken[s] - targets[s]) <= 32
+        assert abs(taken[s] - targets[s]) <= 1
     mixed = mixed_documents(docs, block_words=16)
     assert mixed.columns == docs.columns
     words = Counter()
@@ -71,3 +72,30 @@ def test_leading_line_breaks_do_not_shift_blocks(make):
 def test_empty_table(make):
     assert mix_report(make([])).count() == 0
     assert mixed_documents(make([None, ""])).count() == 0
+
+
+def test_small_sources_meet_their_targets(make):
+    docs = make([prose(i, 20 + 20 * (i % 9)) for i in range(18)], sources=tuple("abcdefghi"))
+    taken, targets = Counter(), {}
+    for r in mix_report(docs).collect():
+        taken[r.doc_id % 9] += r.taken
+        targets[r.doc_id % 9] = r.target
+    assert all(abs(taken[s] - t) <= 1 for s, t in targets.items()) and min(targets.values()) > 0
+
+
+def test_shard_counts_follow_the_draw(spark):
+    targets = spark.createDataFrame([("a", 80_000, 96_000.0), ("b", 40_000, 24_000.0)], "source string, source_size long, target double")
+    draws = block_draws(targets, block_words=16, shard_blocks=100).collect()
+    assert sorted(r.slot for r in draws) == list(range(7500))
+    shares = [sum(r.source_key == "=b" for r in draws if r.shard == s) for s in range(75)]
+    assert all(r.shard == r.slot // 100 for r in draws) and sum(shares) == 1500
+    variance = sum((n - 20) ** 2 for n in shares) / 75  # 100 draws with a chance of a fifth: 16
+    assert 8 < variance < 28
+
+
+def test_a_partly_taken_long_text_takes_seconds(make):
+    docs = make([prose(1, 400_000), prose(2, 1000)], sources=("a", "b"))
+    start = time.perf_counter()
+    found = mixed_documents(docs).collect()
+    assert sum(len(r.text.split()) for r in found) == pytest.approx(401_000, abs=2)
+    assert time.perf_counter() - start < 60

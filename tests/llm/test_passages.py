@@ -33,7 +33,7 @@ def test_whole_lines_are_cut_exactly(make):
 
 
 def test_short_lines_are_cut_in_short_and_long_texts(make):
-    menu = "Home\nAbout this site\nAll nine words of this footer stand here again"
+    menu = "Go home now\nAbout this site\nAll nine words of this footer stand here again"
     found = repeated_passages(make([f"{prose(6, 40)}\n{menu}", menu, f"{prose(7, 40)}\n{menu.upper()}\n{prose(8, 5)}"])).collect()
     assert sorted((r.doc_id, r.start, r.length, r.first_doc_id) for r in found) == [
         (1, 0, len(menu), 0), (2, len(prose(7, 40)) + 1, len(menu), 0)
@@ -51,3 +51,9 @@ def test_only_the_first_copy_within_a_document_stays(make):
 def test_empty_tables(make):
     assert repeated_passages(make([])).count() == 0
     assert without_repeats(make([])).count() == 0
+
+
+def test_lone_braces_and_words_stay(make):
+    code = "}}\n{0}\n}}\nreturn x\n}}"
+    docs = make([code.format(prose(i, 12)) for i in range(3)])
+    assert repeated_passages(docs).count() == 0

@@ -1,6 +1,10 @@
 from __future__ import annotations
 
+import random
 import re
+import time
+
+import pytest
 
 from cardwatch.llm.quality_rules import quality_verdicts
 from cardwatch.llm.site_quality import fit_quality, site_quality
@@ -90,3 +94,38 @@ def test_best_runs_equal_the_definition():
     scores = [2, -1, 3, -9, 1, -0.5, 1, -5, 4]
     assert best_runs(list(enumerate(scores)), 1) == [(0, 3, 4), (4, 7, 1.5), (8, 9, 4)]
     assert best_runs([(0, 2), (4, 2)], 0.25) == [(0, 5, 3.25)]
+
+
+def plain_runs(scores):
+    """Take the best run, the shortest of equals, then go on with what lies left and right of it."""
+    sums = [0.0]
+    for x in scores:
+        sums.append(sums[-1] + x)
+    pairs = [(sums[b] - sums[a], a - b, a, b) for a in range(len(scores)) for b in range(a + 1, len(sums))]
+    best = max(pairs, default=(0.0,))
+    if best[0] <= 0:
+        return []
+    score, _, a, b = best
+    right = [(x + b, y + b, s) for x, y, s in plain_runs(scores[b:])]
+    return [*plain_runs(scores[:a]), (a, b, score), *right]
+
+
+def test_best_runs_equal_brute_force_and_take_linear_time():
+    rng = random.Random(3)
+    for _ in range(300):
+        scores = [rng.choice([-1, 1]) * rng.random() for _ in range(rng.randrange(25))]
+        found = best_runs(list(enumerate(scores)), 1.0)
+        assert [r[:2] for r in found] == [r[:2] for r in plain_runs(scores)]
+        assert [r[2] for r in found] == pytest.approx([r[2] for r in plain_runs(scores)])
+    start = time.perf_counter()
+    assert len(best_runs([(100 * i, 1.0) for i in range(200_000)], 0.1)) == 200_000
+    assert time.perf_counter() - start < 20
+
+
+def test_repeating_the_unlabelled_texts_leaves_the_lexicon_as_it_is(spark, make):
+    common = prose(9, 40).split()
+    texts = [" ".join([*random.Random(i).choices(common, k=60), *["zonk"] * (i % 5 == 0)]) for i in range(600)]  # made up
+    labels = labelled(spark, 400, quality=lambda i: 1, toxic=lambda i: i % 5 == 0)
+    few = fit_toxicity(make(texts), labels).odds
+    many = fit_toxicity(make(texts + texts[400:] * 99), labels).odds
+    assert set(few) == set(many) == {"zonk"} and abs(few["zonk"] - many["zonk"]) < 0.05

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cardwatch.llm.tokens import binary_pieces, pack_documents, token_report
+from cardwatch.llm.tokens import binary_pieces, byte_ids, pack_documents, token_report
+
+from .conftest import prose
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -39,3 +41,11 @@ def test_empty_table(make, vocabulary):
 def test_binary_pieces_are_the_binary_digits():
     assert list(binary_pieces(13, 8)) == [(0, 8), (8, 4), (12, 1)]
     assert sum(n for _, n in binary_pieces(5000, 1024)) == 5000
+
+
+def test_very_long_runs_and_texts_give_the_ids_of_the_whole_text(vocabulary):
+    path = vocabulary("byte_bpe_50k.json")
+    whole = Tokenizer.from_file(path)
+    runs = [f"a{' ' * 1_500_000}b c", "ab" * 400_000 + " \n\n x", "#" * 300_000, prose(3, 90_000), f"{prose(4, 9)}\n" * 20_000]
+    for text in runs:
+        assert byte_ids(text, path).tolist() == whole.encode(text, add_special_tokens=False).ids
