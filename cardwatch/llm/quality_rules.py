@@ -3,30 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import WORD, labelled_sample
+from .text import WORD, labelled_sample, run_hashes
 
 _SPACES = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
-_BUCKETS = 1 << 16
+_HELD_NGRAMS = 1 << 22
+_ROWS_AT_ONCE = 1 << 16
+_RARE = 0
 
 
-def ngram_buckets(words: list[str]) -> np.ndarray:
-    """Hash buckets of the words (lower half) and of the neighbouring word pairs (upper half)."""
-    known: dict[str, int] = {}
-    for word in words:
-        if word not in known:
-            known[word] = crc32(word.encode())
+def ngram_hashes(words: list[str]) -> np.ndarray:
+    """A hash of each word, then of each pair of neighbouring words: 63 bits, and a last one that is 1 for pairs."""
+    known = {word: xxhash.xxh64_intdigest(word) for word in set(words)}
     one = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    mixed = (one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:]) * np.uint64(0xC2B2AE3D27D4EB4F)
-    half = np.uint64(_BUCKETS // 2)
-    return np.concatenate([one % half, half + (mixed >> np.uint64(40)) % half]).astype(np.int64)
+    return np.concatenate([one & ~np.uint64(1), run_hashes(one, 2) | np.uint64(1)]).view(np.int64)
 
 
 def repeated_words(words: list[str], window: int = 8) -> int:
@@ -57,48 +55,95 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def ngram_model(docs: DataFrame, labels: DataFrame, max_trusted: int = 20_000) -> np.ndarray:
-    """Per hash bucket, the log of its share among trusted texts over its share among all texts.
+@dataclass
+class NgramModel:
+    """Log-ratios of n-grams by ascending hash, and the one that rare words share.
 
-    Every document counts towards the raw corpus. The trusted target is up to ``max_trusted``
-    documents labelled as good. Each task adds up its own buckets, so one fixed-size table per
-    task is shuffled and one reaches the driver. Without trusted texts all ratios are 0."""
-    trusted = labelled_sample(labels.where("quality = 1"), "doc_id", "quality", max_trusted)
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
+    A pair that is not listed has the mean of its two words."""
+
+    hashes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    ratios: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
+    rare: float = 0.0
+
+    def mean_ratio(self, words: list[str]) -> float:
+        """The mean log-ratio of a text's n-grams; 0 for a text without words."""
+        if not words or not len(self.hashes):
+            return 0.0
+        found = ngram_hashes(words)
+        place = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+        listed, ratios = self.hashes[place] == found, self.ratios[place]
+        one = np.where(listed[:len(words)], ratios[:len(words)], self.rare)
+        two = np.where(listed[len(words):], ratios[len(words):], (one[:-1] + one[1:]) / 2)
+        return float((one.sum(dtype=np.float64) + two.sum(dtype=np.float64)) / len(found))
+
+
+def ngram_counts(marked: DataFrame) -> DataFrame:
+    """(ngram, raw, target): how often each n-gram occurs in all texts and in those with ``trusted`` set.
+
+    Tasks add up their texts' n-grams before the shuffle, some four million at a time."""
+
+    def summed(held: list[np.ndarray], trusted: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        ngrams, raw = np.unique(np.concatenate(held), return_counts=True)
+        target = np.zeros(len(ngrams), np.int64)
+        if trusted:
+            good, times = np.unique(np.concatenate(trusted), return_counts=True)
+            target[np.searchsorted(ngrams, good)] = times
+        for i in range(0, len(ngrams), _ROWS_AT_ONCE):
+            part = slice(i, i + _ROWS_AT_ONCE)
+            yield pd.DataFrame({"ngram": ngrams[part], "raw": raw[part], "target": target[part]})
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        raw, target = np.zeros(_BUCKETS, np.int64), np.zeros(_BUCKETS, np.int64)
+        held, trusted, size = [], [], 0
         for frame in frames:
-            for text, good in zip(frame["text"], frame["quality"].notna()):
-                buckets = np.bincount(ngram_buckets(WORD.findall(text or "")), minlength=_BUCKETS)
-                raw += buckets
+            for text, good in zip(frame["text"], frame["trusted"]):
+                held.append(ngram_hashes(WORD.findall(text or "")))
+                size += len(held[-1])
                 if good:
-                    target += buckets
-        yield pd.DataFrame({"bucket": np.arange(_BUCKETS), "raw": raw, "target": target})
-
-    sums = (
-        marked.select("text", "quality").mapInPandas(count, "bucket long, raw long, target long")
-        .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
-        .toPandas().set_index("bucket").reindex(range(_BUCKETS), fill_value=0)
+                    trusted.append(held[-1])
+                if size >= _HELD_NGRAMS:
+                    yield from summed(held, trusted)
+                    held, trusted, size = [], [], 0
+        if held:
+            yield from summed(held, trusted)
+
+    counts = marked.select("text", "trusted").mapInPandas(count, "ngram long, raw long, target long")
+    # Dealt by n-gram first: a second partial sum in each task would find little left to add up.
+    return counts.repartition("ngram").groupBy("ngram").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
+
+
+def ngram_model(docs: DataFrame, labels: DataFrame, max_trusted: int = 100_000, min_count: int = 5) -> NgramModel:
+    """Per n-gram, the log of its count in trusted texts over the count expected from all texts.
+
+    Every n-gram of every document is counted under its own hash. The trusted target is up to
+    ``max_trusted`` documents labelled as good. An n-gram counts as evidence once its actual and
+    expected count in the target reach ``min_count`` together. The ratio of a rarer one would be
+    chance, so all rare words share one ratio, and a rare pair is judged by its words. Both counts add up to the target's length, so the model has at most 2 / ``min_count``
+    entries for each n-gram of the target, however large the corpus. Without trusted texts it is empty."""
+    trusted = labelled_sample(labels.where("quality = 1"), "doc_id", "quality", max_trusted)
+    marked = docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
+    counts = ngram_counts(marked.select("text", F.col("quality").isNotNull().alias("trusted")))
+    totals = counts.agg(F.sum("raw").alias("all_raw"), F.sum("target").alias("all_target"))
+    expected = F.col("raw") * (F.col("all_target") / F.col("all_raw"))
+    rare, word = F.col("target") + expected < min_count, F.col("ngram").bitwiseAND(1) == 0
+    found = (
+        counts.join(F.broadcast(totals), F.col("all_target") > 0).where(~rare | word)
+        .groupBy(F.when(rare, _RARE).otherwise(F.col("ngram")).alias("ngram"))
+        .agg(F.log((F.sum("target") + 1) / (F.sum(expected) + 1)).cast("float").alias("ratio"))
+        .toPandas().sort_values("ngram")
     )
-    if not sums["target"].sum():
-        return np.zeros(_BUCKETS)
-    # The raw corpus is the target's prior: a bucket that few texts use tells little.
-    raw = (sums["raw"] + 1) / (sums["raw"].sum() + _BUCKETS)
-    weight = 0.01 * sums["target"].sum()
-    target = (sums["target"] + weight * raw) / (sums["target"].sum() + weight)
-    return np.log(target / raw).to_numpy()
+    hashes, ratios = found["ngram"].to_numpy(np.int64), found["ratio"].to_numpy(np.float32)
+    return NgramModel(hashes, ratios, float(ratios[hashes == _RARE].sum()))
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = -0.15) -> DataFrame:
     """One row per document: its counts, whether the base rules fail it, and whether to keep it.
 
     A text fails the base rules with fewer than 20 words, or when over 30% of its words lie in
-    repeated 8-word runs. Any other text is kept if its hashed one- and two-word sequences are, on
-    average per sequence, likely enough under the trusted texts compared with the whole corpus:
+    repeated 8-word runs. Any other text is kept if its words and pairs of neighbouring words are, on
+    average, likely enough under the trusted texts compared with the whole corpus:
     ``log_ratio`` of at least ``threshold``. A null text has no words. Repeated rows are judged as
     often as they occur."""
-    model = ngram_model(docs, labels).astype(np.float32)
+    model = ngram_model(docs, labels)
     kind = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "log_ratio double")
 
@@ -108,10 +153,9 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = -0.1
         for text in texts:
             text = text or ""
             words = WORD.findall(text)
-            ratio = float(model[ngram_buckets(words)].mean()) if words else 0.0
             rows.append((
                 len(words), len(text) - sum(map(text.count, _SPACES)), sum(map(text.count, _SYMBOLS)),
-                repeated_lines(text), repeated_words(words), ratio,
+                repeated_lines(text), repeated_words(words), model.mean_ratio(words),
             ))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in kind.split(", ")])
 

@@ -3,10 +3,14 @@ from __future__ import annotations
 import random
 import re
 import time
+from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cardwatch.llm.quality_rules import quality_verdicts
+from cardwatch.llm import quality_rules
+from cardwatch.llm.quality_rules import ngram_counts, ngram_hashes, ngram_model, quality_verdicts
 from cardwatch.llm.site_quality import fit_quality, site_quality
 from cardwatch.llm.toxicity import best_runs, fit_toxicity, score_toxicity
 
@@ -53,6 +57,32 @@ def test_unlike_the_trusted_texts_is_dropped(spark, make):
         assert sites[i].kept == (i % 10 > 0)
 
 
+def test_ngram_counts_equal_plain_ones_in_small_and_large_steps(spark, make, odd_texts, monkeypatch):
+    rows = make(odd_texts).withColumn("trusted", F.col("doc_id") % 2 == 0)
+    raw, target = Counter(), Counter()
+    for i, text in enumerate(odd_texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        ngrams = [(w,) for w in words] + list(zip(words, words[1:]))
+        raw.update(ngrams)
+        target.update(ngrams if i % 2 == 0 else [])
+    for held in (1 << 22, 50):
+        monkeypatch.setattr(quality_rules, "_HELD_NGRAMS", held)
+        found = {r.ngram: (r.raw, r.target) for r in ngram_counts(rows).collect()}
+        assert len(found) == len(raw)
+        for ngram, times in raw.items():
+            assert found[int(ngram_hashes(list(ngram))[-1])] == (times, target[ngram])
+
+
+def test_ngram_ratios_do_not_depend_on_the_size_of_the_corpus(spark, make):
+    texts = [" ".join(random.Random(i).choices(prose(9 + i % 2, 60).split(), k=80)) for i in range(300)]
+    labels = labelled(spark, 100, quality=lambda i: i % 2, toxic=lambda i: 0)
+    once = ngram_model(make(texts), labels)
+    # The labelled rows stay as they are; all texts come nine times more under ids of their own.
+    often = ngram_model(make(texts * 10), labels)
+    assert len(once.hashes) > 50 and np.array_equal(once.hashes, often.hashes)
+    assert np.allclose(once.ratios, often.ratios, atol=1e-4)
+
+
 def test_toxic_words_are_learned_and_found(spark, make):
     insults = ["blargh", "zonk", "frump"]  # made up for the test
     texts = []
