@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -16,15 +17,20 @@ from .text import WORD, labelled_sample, run_hashes
 _SPACES = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
 _HELD_NGRAMS = 1 << 22
-_ROWS_AT_ONCE = 1 << 16
+_HASH_BITS = 48
 _RARE = 0
 
 
 def ngram_hashes(words: list[str]) -> np.ndarray:
-    """A hash of each word, then of each pair of neighbouring words: 63 bits, and a last one that is 1 for pairs."""
+    """A 48-bit hash of each word, then of each pair of neighbouring words; the last bit is 1 for pairs.
+
+    Even among a million million n-grams fewer than one in 200 shares its hash with another."""
     known = {word: xxhash.xxh64_intdigest(word) for word in set(words)}
     one = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    return np.concatenate([one & ~np.uint64(1), run_hashes(one, 2) | np.uint64(1)]).view(np.int64)
+    both = np.concatenate([one, run_hashes(one, 2)]) >> np.uint64(64 - _HASH_BITS)
+    both[:len(one)] &= ~np.uint64(1)
+    both[len(one):] |= np.uint64(1)
+    return both.view(np.int64)
 
 
 def repeated_words(words: list[str], window: int = 8) -> int:
@@ -77,10 +83,42 @@ class NgramModel:
         return float((one.sum(dtype=np.float64) + two.sum(dtype=np.float64)) / len(found))
 
 
-def ngram_counts(marked: DataFrame) -> DataFrame:
-    """(ngram, raw, target): how often each n-gram occurs in all texts and in those with ``trusted`` set.
+def packed(ngrams: np.ndarray, raw: np.ndarray, target: np.ndarray) -> bytes:
+    """Ascending n-grams with their two counts, in about four bytes each: gaps between
+    neighbours are small numbers, and bytes of equal rank lie together."""
+    gaps = np.diff(ngrams, prepend=0).astype("<i8")
+    planes = [a.view(np.uint8).reshape(len(a), -1).T.tobytes() for a in (gaps, raw.astype("<u4"), target.astype("<u4"))]
+    return zlib.compress(b"".join(planes), 1)
+
+
+def unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The three arrays given to ``packed``."""
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(16, -1)
+    gaps, raw, target = (np.ascontiguousarray(p.T) for p in (planes[:8], planes[8:12], planes[12:]))
+    return np.cumsum(gaps.view("<i8").ravel()), raw.view("<u4").ravel(), target.view("<u4").ravel()
+
+
+def ngram_evidence(marked: DataFrame, min_count: float) -> DataFrame:
+    """(ngram, target, expected): an n-gram's count in the texts with ``trusted`` set, and the one
+    expected there from its share of all texts.
 
-    Tasks add up their texts' n-grams before the shuffle, some four million at a time."""
+    N-grams whose two counts stay below ``min_count`` together are left out if they are pairs, and
+    added up in a row of n-gram 0 if they are words. Each task adds up some four million n-grams
+    at a time before the shuffle. Hashes are dealt into ranges, more of them for longer corpora, so
+    that a range fits in memory at any size."""
+
+    def lengths(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            size = np.array([max(2 * len(WORD.findall(t or "")) - 1, 0) for t in frame["text"]], np.int64)
+            yield pd.DataFrame({"raw": [size.sum()], "target": [size[frame["trusted"].to_numpy(bool)].sum()]})
+
+    texts = marked.select("text", "trusted")
+    total = texts.mapInPandas(lengths, "raw long, target long").agg(
+        F.coalesce(F.sum("raw"), F.lit(0)).alias("raw"), F.coalesce(F.sum("target"), F.lit(0)).alias("target")
+    ).first()
+    ranges = total.raw // _HELD_NGRAMS + 1
+    borders = np.array([(i << _HASH_BITS) // ranges for i in range(ranges + 1)], np.int64)
+    share = total.target / max(total.raw, 1)
 
     def summed(held: list[np.ndarray], trusted: list[np.ndarray]) -> Iterator[pd.DataFrame]:
         ngrams, raw = np.unique(np.concatenate(held), return_counts=True)
@@ -88,9 +126,9 @@ def ngram_counts(marked: DataFrame) -> DataFrame:
         if trusted:
             good, times = np.unique(np.concatenate(trusted), return_counts=True)
             target[np.searchsorted(ngrams, good)] = times
-        for i in range(0, len(ngrams), _ROWS_AT_ONCE):
-            part = slice(i, i + _ROWS_AT_ONCE)
-            yield pd.DataFrame({"ngram": ngrams[part], "raw": raw[part], "target": target[part]})
+        cuts = np.searchsorted(ngrams, borders)
+        rows = [(i, packed(ngrams[a:b], raw[a:b], target[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        yield pd.DataFrame(rows, columns=["range", "data"])
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, trusted, size = [], [], 0
@@ -103,12 +141,24 @@ def ngram_counts(marked: DataFrame) -> DataFrame:
                 if size >= _HELD_NGRAMS:
                     yield from summed(held, trusted)
                     held, trusted, size = [], [], 0
-        if held:
+        if size:
             yield from summed(held, trusted)
 
-    counts = marked.select("text", "trusted").mapInPandas(count, "ngram long, raw long, target long")
-    # Dealt by n-gram first: a second partial sum in each task would find little left to add up.
-    return counts.repartition("ngram").groupBy("ngram").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        found, raw, target = (np.concatenate(a) for a in zip(*map(unpacked, rows["data"])))
+        ngrams, place = np.unique(found, return_inverse=True)
+        target, expected = np.bincount(place, target), np.bincount(place, raw) * share
+        known = target + expected >= min_count
+        rare = ~known & (ngrams & 1 == 0)
+        return pd.DataFrame({
+            "ngram": np.append(ngrams[known], _RARE), "target": np.append(target[known], target[rare].sum()),
+            "expected": np.append(expected[known], expected[rare].sum()),
+        })
+
+    merged = texts.mapInPandas(count, "range long, data binary").groupBy("range").applyInPandas(
+        merge, "ngram long, target double, expected double"
+    )
+    return merged.groupBy("ngram").agg(F.sum("target").alias("target"), F.sum("expected").alias("expected"))
 
 
 def ngram_model(docs: DataFrame, labels: DataFrame, max_trusted: int = 100_000, min_count: int = 5) -> NgramModel:
@@ -117,20 +167,14 @@ def ngram_model(docs: DataFrame, labels: DataFrame, max_trusted: int = 100_000,
     Every n-gram of every document is counted under its own hash. The trusted target is up to
     ``max_trusted`` documents labelled as good. An n-gram counts as evidence once its actual and
     expected count in the target reach ``min_count`` together. The ratio of a rarer one would be
-    chance, so all rare words share one ratio, and a rare pair is judged by its words. Both counts add up to the target's length, so the model has at most 2 / ``min_count``
-    entries for each n-gram of the target, however large the corpus. Without trusted texts it is empty."""
+    chance, so all rare words share one ratio, and a rare pair is judged by its words. Both counts
+    add up to the target's length, so the model has at most 2 / ``min_count`` entries for each
+    n-gram of the target, however large the corpus. Without trusted texts all ratios are 0."""
     trusted = labelled_sample(labels.where("quality = 1"), "doc_id", "quality", max_trusted)
     marked = docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
-    counts = ngram_counts(marked.select("text", F.col("quality").isNotNull().alias("trusted")))
-    totals = counts.agg(F.sum("raw").alias("all_raw"), F.sum("target").alias("all_target"))
-    expected = F.col("raw") * (F.col("all_target") / F.col("all_raw"))
-    rare, word = F.col("target") + expected < min_count, F.col("ngram").bitwiseAND(1) == 0
-    found = (
-        counts.join(F.broadcast(totals), F.col("all_target") > 0).where(~rare | word)
-        .groupBy(F.when(rare, _RARE).otherwise(F.col("ngram")).alias("ngram"))
-        .agg(F.log((F.sum("target") + 1) / (F.sum(expected) + 1)).cast("float").alias("ratio"))
-        .toPandas().sort_values("ngram")
-    )
+    evidence = ngram_evidence(marked.select("text", F.col("quality").isNotNull().alias("trusted")), min_count)
+    ratio = F.log((F.col("target") + 1) / (F.col("expected") + 1)).cast("float")
+    found = evidence.select("ngram", ratio.alias("ratio")).toPandas().sort_values("ngram")
     hashes, ratios = found["ngram"].to_numpy(np.int64), found["ratio"].to_numpy(np.float32)
     return NgramModel(hashes, ratios, float(ratios[hashes == _RARE].sum()))
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.llm import quality_rules
-from cardwatch.llm.quality_rules import ngram_counts, ngram_hashes, ngram_model, quality_verdicts
+from cardwatch.llm.quality_rules import ngram_evidence, ngram_hashes, ngram_model, quality_verdicts
 from cardwatch.llm.site_quality import fit_quality, site_quality
 from cardwatch.llm.toxicity import best_runs, fit_toxicity, score_toxicity
 
@@ -65,12 +65,14 @@ def test_ngram_counts_equal_plain_ones_in_small_and_large_steps(spark, make, odd
         ngrams = [(w,) for w in words] + list(zip(words, words[1:]))
         raw.update(ngrams)
         target.update(ngrams if i % 2 == 0 else [])
-    for held in (1 << 22, 50):
+    for held in (1 << 22, 9_000):
         monkeypatch.setattr(quality_rules, "_HELD_NGRAMS", held)
-        found = {r.ngram: (r.raw, r.target) for r in ngram_counts(rows).collect()}
-        assert len(found) == len(raw)
+        found = {r.ngram: r for r in ngram_evidence(rows, min_count=0).collect()}
+        assert len(found) == len(raw) + 1 and found[0].target == found[0].expected == 0
         for ngram, times in raw.items():
-            assert found[int(ngram_hashes(list(ngram))[-1])] == (times, target[ngram])
+            one = found[int(ngram_hashes(list(ngram))[-1])]
+            assert one.target == target[ngram]
+            assert one.expected == pytest.approx(times * target.total() / raw.total())
 
 
 def test_ngram_ratios_do_not_depend_on_the_size_of_the_corpus(spark, make):
