@@ -174,8 +174,9 @@ def ngram_model(docs: DataFrame, labels: DataFrame, max_trusted: int = 100_000,
     marked = docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
     evidence = ngram_evidence(marked.select("text", F.col("quality").isNotNull().alias("trusted")), min_count)
     ratio = F.log((F.col("target") + 1) / (F.col("expected") + 1)).cast("float")
-    found = evidence.select("ngram", ratio.alias("ratio")).toPandas().sort_values("ngram")
-    hashes, ratios = found["ngram"].to_numpy(np.int64), found["ratio"].to_numpy(np.float32)
+    found = evidence.select("ngram", ratio.alias("ratio")).toArrow()
+    order = np.argsort(found["ngram"].to_numpy())
+    hashes, ratios = found["ngram"].to_numpy()[order], found["ratio"].to_numpy()[order]
     return NgramModel(hashes, ratios, float(ratios[hashes == _RARE].sum()))
 
 
@@ -187,7 +188,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = -0.1
     average, likely enough under the trusted texts compared with the whole corpus:
     ``log_ratio`` of at least ``threshold``. A null text has no words. Repeated rows are judged as
     often as they occur."""
-    model = ngram_model(docs, labels)
+    model = docs.sparkSession.sparkContext.broadcast(ngram_model(docs, labels))
     kind = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "log_ratio double")
 
@@ -199,7 +200,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = -0.1
             words = WORD.findall(text)
             rows.append((
                 len(words), len(text) - sum(map(text.count, _SPACES)), sum(map(text.count, _SYMBOLS)),
-                repeated_lines(text), repeated_words(words), model.mean_ratio(words),
+                repeated_lines(text), repeated_words(words), model.value.mean_ratio(words),
             ))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in kind.split(", ")])
 
