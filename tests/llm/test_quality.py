@@ -65,6 +65,7 @@ def test_ngram_counts_equal_plain_ones_in_small_and_large_steps(spark, make, odd
         ngrams = [(w,) for w in words] + list(zip(words, words[1:]))
         raw.update(ngrams)
         target.update(ngrams if i % 2 == 0 else [])
+    share = target.total() / raw.total()
     for held in (1 << 22, 9_000):
         monkeypatch.setattr(quality_rules, "_HELD_NGRAMS", held)
         found = {r.ngram: r for r in ngram_evidence(rows, min_count=0).collect()}
@@ -72,7 +73,7 @@ def test_ngram_counts_equal_plain_ones_in_small_and_large_steps(spark, make, odd
         for ngram, times in raw.items():
             one = found[int(ngram_hashes(list(ngram))[-1])]
             assert one.target == target[ngram]
-            assert one.expected == pytest.approx(times * target.total() / raw.total())
+            assert one.expected == pytest.approx(times * share)
 
 
 def test_ngram_ratios_do_not_depend_on_the_size_of_the_corpus(spark, make):
