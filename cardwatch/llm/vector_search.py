@@ -9,9 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_INDEX_ROWS = 16_384
-_QUERY_ROWS = 4_096
-_AT_ONCE = 256
+_BLOCK_NUMBERS = 1 << 22
+_LEAST_ROWS = 4_096
+_SCORES = 1 << 22
 _PAIRS = 1 << 17
 
 
@@ -32,26 +32,37 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFram
     a query never finds its own id, and a query with fewer partners gets them all. Of rows that
     share an id, the one with the smallest vector counts. Shorter vectors are filled with zeros.
 
-    Vectors are dealt into index blocks and queries into blocks too; every pair of blocks is
-    searched in a task of its own, and the blocks' best rows meet in one ranking per query."""
+    Vectors are dealt into index blocks, each of which is moved once and indexed in one task. Only
+    the queries are copied: they stream past every block, and the blocks' best rows meet in one
+    ranking per query. A block holds some four million components, so a task's memory does not
+    grow with either table."""
     queries, vectors = _one_per_id(queries), _one_per_id(vectors)
-    index_blocks = max(1, -(-vectors.count() // _INDEX_ROWS))
-    query_blocks = max(1, -(-queries.count() // _QUERY_ROWS))
-    dealt = _deal(vectors, "index", index_blocks, "asked", query_blocks)
-    asked = _deal(queries, "asked", query_blocks, "index", index_blocks)
-
-    def search(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(vectors) and len(queries):
-            width = max(vectors["vector"].map(len).max(), queries["vector"].map(len).max())
-            index = ImpactIndex(vectors["vec_id"].to_numpy(), _matrix(vectors["vector"], width))
-            ids, weights = queries["vec_id"].to_numpy(), _matrix(queries["vector"], width)
-            for i in range(0, len(ids), _AT_ONCE):
-                found += index.search(ids[i:i + _AT_ONCE], weights[i:i + _AT_ONCE], k)
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
-
-    best = dealt.groupBy("index", "asked").cogroup(asked.groupBy("index", "asked")).applyInPandas(
-        search, "query_id long, vec_id long, score long"
+    size = vectors.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.max(F.size("vector")), F.lit(0)).alias("width")).first()
+    tasks = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, -(-size.rows * size.width // _BLOCK_NUMBERS), min(tasks, size.rows // _LEAST_ROWS))
+    every = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))
+    dealt = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), F.lit(False).alias("asks"), "vec_id", "vector")
+    asked = queries.select(F.explode(every).alias("block"), F.lit(True).alias("asks"), "vec_id", "vector")
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, parts, index = None, [], None
+        for frame in frames:
+            for (block, asks), rows in frame.groupby(["block", "asks"]):
+                if block != current:
+                    current, parts, index = block, [], None
+                if not asks:
+                    parts.append((rows["vec_id"].to_numpy(), _matrix(rows["vector"], size.width)))
+                    continue
+                if parts:
+                    index, parts = ImpactIndex(*map(np.concatenate, zip(*parts))), []
+                if index:
+                    found = index.search(rows["vec_id"].to_numpy(), _matrix(rows["vector"], size.width), k)
+                    yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+
+    # Within a task a block's vectors come first, then all queries.
+    best = (
+        dealt.unionByName(asked).repartitionById(blocks, F.col("block").cast("int")).sortWithinPartitions("block", "asks")
+        .mapInPandas(search, "query_id long, vec_id long, score long")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
@@ -64,17 +75,11 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def _deal(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Put each row in a block of its own table, and repeat it for every block of the other."""
-    return rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks))).withColumn(
-        other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long")))
-    )
-
-
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
+    """The vectors as rows of ``width`` numbers; what a query has beyond that meets only zeros."""
     out = np.zeros((len(vectors), width), dtype=np.int64)
     for row, vector in zip(out, vectors):
-        row[:len(vector)] = vector
+        row[:len(vector)] = vector[:width]
     return out
 
 
@@ -94,33 +99,53 @@ class ImpactIndex:
             for bit in reversed(range(int(impacts.max(initial=0)).bit_length()))
         ]
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[int, int, int]]:
-        """The ``k`` best (query_id, vec_id, score) of each query, exactly.
-
-        Segments are added by descending impact. After each, what is left can add at most (impact -
-        1) times the query's weights, so a vector that far below the k-th best partial score is
-        out. The search stops early once few vectors are left in; those are scored in full."""
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """Rows of (query_id, vec_id, score), the ``k`` best of each query, exactly."""
+        step = max(1, _SCORES // len(self.ids))
+        found = [self._search(query_ids[i:i + step], queries[i:i + step], k) for i in range(0, len(query_ids), step)]
+        return np.concatenate(found)
+
+    def _search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """Segments are added by descending impact. After each, what is left can add at most
+        (impact - 1) times the query's weights, so a vector that far below the k-th best partial
+        score is out. A query stops once few vectors are left in; those are scored in full. A query
+        that never stops early, such as one of zeros, ends with partial scores that rank exactly."""
         weights = np.hstack([np.maximum(queries, 0), np.maximum(-queries, 0)])
-        most = weights.sum(axis=1, keepdims=True)
+        most = weights.sum(axis=1)
         weights = weights.astype(np.float32 if most.max() < 1 << 24 else np.float64)  # sums stay exact
-        own = query_ids[:, None] == self.ids
-        partial = np.zeros(own.shape)
-        possible = ~own
         place = max(0, len(self.ids) - k - 1)  # one more than k, as a query's own id may be among them
+        searching, partial = np.arange(len(queries)), np.zeros((len(queries), len(self.ids)))
+        found = []
+
+        def settle(left: np.ndarray, enough: int) -> np.ndarray:
+            """Score the possible members of queries that have at most ``enough``; mark the other queries."""
+            possible = partial >= (np.partition(partial, place, axis=1)[:, place] - left)[:, None]
+            few = possible.sum(axis=1) <= enough
+            rows, cols = np.nonzero(possible[few])
+            found.append(self._best(query_ids, queries, searching[few][rows], cols, k))
+            return ~few
+
         for impact, postings in self.segments:
-            partial += impact * (weights @ postings.astype(weights.dtype))
-            left = (impact - 1) * most
-            if (left[:, 0] < np.ptp(partial, axis=1)).any():
-                possible = ~own & (partial + left >= np.partition(partial, place, axis=1)[:, [place]])
-                if possible.sum() <= 16 * k * len(query_ids):
+            partial += impact * (weights[searching] @ postings.astype(weights.dtype))
+            left = (impact - 1) * most[searching]
+            if (left < np.ptp(partial, axis=1)).any():
+                more = settle(left, 16 * k)
+                searching, partial = searching[more], partial[more]
+                if not len(searching):
                     break
-        rows, cols = np.nonzero(possible)
+        if len(searching):
+            settle(np.zeros(len(searching)), len(self.ids))
+        return np.concatenate(found)
+
+    def _best(self, query_ids: np.ndarray, queries: np.ndarray, rows: np.ndarray, cols: np.ndarray, k: int) -> np.ndarray:
+        """The ``k`` best of the given pairs of a query and a vector, by their full scores."""
+        other = query_ids[rows] != self.ids[cols]
+        rows, cols = rows[other], cols[other]
         scores = np.concatenate([
             np.einsum("ij,ij->i", queries[rows[i:i + _PAIRS]], self.vectors[cols[i:i + _PAIRS]])
             for i in range(0, len(rows) + 1, _PAIRS)
         ])
         order = np.lexsort((self.ids[cols], -scores, rows))
         rows, cols, scores = rows[order], cols[order], scores[order]
-        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        best = place < k
-        return list(zip(query_ids[rows[best]], self.ids[cols[best]], scores[best]))
+        best = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+        return np.column_stack([query_ids[rows[best]], self.ids[cols[best]], scores[best]])
