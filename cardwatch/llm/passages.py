@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .text import spaced_pieces
+
 _LINE_WORDS = 3
 _BASE = 0x5851F42D4C957F2D
 _UNITS = "digest long, doc_id long, start long, stop long"
@@ -28,8 +30,8 @@ class RunHasher:
 
     def __init__(self, values: np.ndarray) -> None:
         if len(values) >= len(self._forward):
-            RunHasher._forward = _powers(2 * len(values), _BASE)
-            RunHasher._backward = _powers(2 * len(values), pow(_BASE, -1, 1 << 64))
+            size = len(values) + len(values) // 8 + 1
+            RunHasher._forward, RunHasher._backward = _powers(size, _BASE), _powers(size, pow(_BASE, -1, 1 << 64))
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * self._forward[:len(values)], out=self._sums[1:])
 
@@ -42,37 +44,58 @@ class RunHasher:
 
 _SPREAD = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_RUNS_AT_ONCE = 1 << 16
+
+
+def _placed_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, stop) of each word, A-Z in lower case, with offsets in characters, and the
+    number of words before each line break. Only a piece of the text is held as numbers at a time."""
+    found, words, characters = [], 0, 0
+    for piece in spaced_pieces(text.encode().lower()):
+        data = np.frombuffer(piece, np.uint8)
+        space = np.concatenate([[True], _IS_SPACE[data], [True]])
+        edges = np.flatnonzero(space[1:] != space[:-1])
+        first, last = edges[::2], edges[1::2]
+        place = np.concatenate([[characters], characters + np.cumsum((data & 0xC0) != 0x80)])
+        breaks = words + np.searchsorted(first, np.flatnonzero(data == 10))
+        found.append((RunHasher(_SPREAD[data]).runs(first, last), place[first], place[last], breaks))
+        words, characters = words + len(first), place[-1]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _chosen_runs(runs: np.ndarray, width: int) -> np.ndarray:
+    """Of every ``width`` neighbouring runs the place of the one of lowest hash."""
+    if len(runs) <= width:
+        return np.array([runs.argmin()]) if len(runs) else np.zeros(0, np.int64)
+    windows = np.lib.stride_tricks.sliding_window_view(runs, width)
+    steps = range(0, len(windows), _RUNS_AT_ONCE)
+    return np.unique(np.concatenate([
+        np.unique(part.argmin(axis=1) + np.arange(i, i + len(part)))
+        for i, part in ((i, windows[i:i + _RUNS_AT_ONCE]) for i in steps)
+    ]))
 
 
 def text_units(text: str, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(digest, start, stop) of a text's units, with offsets in characters.
 
-    Units are normalised to their words with A-Z in lower case. They are all lines of three
-    words or more, as shorter ones such as a lone brace repeat in any text, and runs of ``width`` words chosen by their own hash: of every ``width`` neighbouring
-    runs the one of lowest hash is a unit. So any passage of 2 * ``width`` - 1 words that two texts
-    share has a unit in common, wherever it stands in a line."""
-    data = np.frombuffer(text.encode().lower(), np.uint8)
-    space = np.concatenate([[True], _IS_SPACE[data], [True]])
-    edges = np.flatnonzero(space[1:] != space[:-1])
-    first, last = edges[::2], edges[1::2]
-    if not len(first):
-        return np.zeros(0, np.int64), first, first
-    words = RunHasher(RunHasher(_SPREAD[data]).runs(first, last))
+    Units are normalised to their words with A-Z in lower case. They are all lines of three words or
+    more, as shorter ones such as a lone brace repeat in any text, and runs of ``width`` words chosen
+    by their own hash: of every ``width`` neighbouring runs the one of lowest hash is a unit. So any
+    passage of 2 * ``width`` - 1 words that two texts share has a unit in common, wherever it stands
+    in a line. An empty text has no units."""
+    if not text:
+        return (np.zeros(0, np.int64),) * 3
+    hashes, first, last, breaks = _placed_words(text)
+    words = RunHasher(hashes)
     begins = np.arange(max(len(first) - width + 1, 0))
     runs = words.runs(begins, begins + width)
-    if len(runs) > width:
-        lowest = np.lib.stride_tricks.sliding_window_view(runs, width).argmin(axis=1)
-        begins = np.unique(lowest + np.arange(len(lowest)))
-    elif len(runs):
-        begins = np.array([runs.argmin()])
-    breaks = np.searchsorted(first, np.flatnonzero(data == 10))
+    begins = _chosen_runs(runs, width)
     line = np.unique(np.concatenate([[0], breaks, [len(first)]]))
     full = np.flatnonzero(np.diff(line) >= _LINE_WORDS)
     starts = np.concatenate([begins, line[full]])
     stops = np.concatenate([begins + width, line[full + 1]])
     digests = np.concatenate([runs[begins], words.runs(line[full], line[full + 1])])
-    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    return digests.view(np.int64), characters[first[starts]], characters[last[stops - 1]]
+    return digests.view(np.int64), first[starts], last[stops - 1]
 
 
 def repeated_passages(docs: DataFrame, width: int = 24) -> DataFrame:

@@ -5,6 +5,7 @@ A word is a longest run of characters other than the six ASCII white-space chara
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import xxhash
@@ -36,15 +37,22 @@ def held_out(id_col: str) -> F.Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each word, A-Z in lower case. Long texts are read in pieces that end at a space."""
-    data, start, found = text.encode().lower(), 0, [np.zeros(0, np.uint64)]
+def spaced_pieces(data: bytes) -> Iterator[bytes]:
+    """The text in pieces of about a megabyte that end before a space, so no word is cut."""
+    start = 0
     while start < len(data):
         space = _SPACE_BYTE.search(data, start + _PIECE_BYTES)
         stop = space.start() if space else len(data)
-        words = WORD_BYTES.findall(data, start, stop)
-        found.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+        yield data[start:stop]
         start = stop
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word, A-Z in lower case."""
+    found = [np.zeros(0, np.uint64)]
+    for piece in spaced_pieces(text.encode().lower()):
+        words = WORD_BYTES.findall(piece)
+        found.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
     return np.concatenate(found)
 
 

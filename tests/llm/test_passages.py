@@ -1,6 +1,9 @@
 from __future__ import annotations
 
-from cardwatch.llm.passages import repeated_passages, without_repeats
+import numpy as np
+
+from cardwatch.llm import passages, text
+from cardwatch.llm.passages import repeated_passages, text_units, without_repeats
 
 from .conftest import prose
 
@@ -57,3 +60,11 @@ def test_lone_braces_and_words_stay(make):
     code = "}}\n{0}\n}}\nreturn x\n}}"
     docs = make([code.format(prose(i, 12)) for i in range(3)])
     assert repeated_passages(docs).count() == 0
+
+
+def test_long_texts_hashed_in_pieces_give_the_same_units(monkeypatch, odd_texts):
+    whole = [text_units(t or "", 24) for t in odd_texts]
+    monkeypatch.setattr(text, "_PIECE_BYTES", 40)
+    monkeypatch.setattr(passages, "_RUNS_AT_ONCE", 100)
+    for found, t in zip(whole, odd_texts):
+        assert all(map(np.array_equal, found, text_units(t or "", 24)))
