@@ -3,7 +3,8 @@
 The feed lands as Parquet files in a folder, one or more hourly batches per
 file, in arrival order.  Each job reads that folder with ``readStream`` and
 keeps its progress in a checkpoint folder, so a stopped job restarts where it
-left off without losing or repeating rows.
+left off without losing or repeating rows.  A micro-batch takes waiting files up
+to a size, not a number, so many small files cost no more than a few large ones.
 
 * ``first_copies`` keeps one row per (batch, line_no), however late a line or its copy arrives. A
   ledger of stored lines takes the place of streaming state, so no watermark drops a late line.
@@ -27,15 +28,15 @@ from cardwatch.session import attempt, finished
 from cardwatch.sources import feed as FD
 
 LINE_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.StructField("line_no", T.LongType())])
+# Size of the files that one micro-batch takes when no number of files is given.
+BYTES_PER_TRIGGER = 128 * 1024 * 1024
 
 
-def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landed feed as a stream of raw text rows, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(S.feed_text_schema())
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The landed feed as a stream of raw text rows; a micro-batch takes ``files_per_trigger`` files,
+    or by default as many as make up ``BYTES_PER_TRIGGER``."""
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    return spark.readStream.schema(S.feed_text_schema()).option(*limit).parquet(landing_dir)
 
 
 def store_once(rows: DataFrame, root: str, batch_id: int) -> None:
@@ -73,7 +74,7 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def dedup_to_files(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                   files_per_trigger: int = 1) -> DataFrame:
+                   files_per_trigger: int | None = None) -> DataFrame:
     """Stream the landed feed's first copies into Parquet, a folder per micro-batch, and read it back."""
     def write(batch: DataFrame, batch_id: int) -> None:
         store_once(first_copies(batch, batch_id, f"{out_dir}_ledger"), out_dir, batch_id)
@@ -102,7 +103,7 @@ def batch_writer(out_dir: str):
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                  files_per_trigger: int = 1) -> None:
+                  files_per_trigger: int | None = None) -> None:
     """Stream the landed feed into the typed table and the quarantine table.
 
     Runs until the files present at start are processed.  Call again after a

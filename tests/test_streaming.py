@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from cardwatch import schema as S
+from cardwatch.session import finished
 from cardwatch.streaming import feed_stream as FS
 
 
@@ -34,3 +35,15 @@ def test_a_retried_micro_batch_is_stored_once(spark, tmp_path):
         FS.store_once(rows, root, batch_id)
     assert FS.read_stored(spark, root, FS.LINE_SCHEMA).count() == 4
     assert FS.read_stored(spark, root, FS.LINE_SCHEMA, leave_out=1).count() == 2
+
+def test_many_small_files_take_one_micro_batch(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    names = S.feed_text_schema().names
+    rows = [tuple({"batch": f"f{i}", "line_no": 2, "ingest_ts": datetime(2025, 5, 1)}.get(c) for c in names) for i in range(6)]
+    spark.createDataFrame(rows, S.feed_text_schema()).repartition(6, "batch").write.parquet(landing)
+    files = len(spark.read.parquet(landing).inputFiles())
+    assert files > 1
+    FS.ingest_stream(spark, landing, out, checkpoint)
+    # The lines have no key, so all of them are quarantined, in one folder.
+    assert len(finished(spark, f"{out}/quarantine/batch_id=*/try-*")) == 1
+    assert FS.read_ingested(spark, out)[1].count() == 6
