@@ -6,8 +6,8 @@ keeps its progress in a checkpoint folder, so a stopped job restarts where it
 left off without losing or repeating rows.  A micro-batch takes waiting files up
 to a size, not a number, so many small files cost no more than a few large ones.
 
-* ``first_copies`` keeps one row per (batch, line_no), however late a line or its copy arrives. A
-  ledger of stored lines takes the place of streaming state, so no watermark drops a late line.
+* ``first_copies`` keeps one row per (batch, line_no), however late a line or its copy arrives. The
+  lines stored so far take the place of streaming state, so no watermark drops a late line.
 * ``ingest_stream`` validates each line and, per micro-batch, writes passing
   rows and quarantined lines to folders named by the batch id.  A retried
   batch keeps what its first try finished, so no row is written twice.
@@ -17,6 +17,8 @@ to a size, not a number, so many small files cost no more than a few large ones.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,18 +54,19 @@ def read_stored(spark: SparkSession, root: str, schema: T.StructType, leave_out:
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def first_copies(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
+def first_copies(batch: DataFrame, batch_id: int, *tables: str) -> DataFrame:
     """The lines of a micro-batch that no earlier one stored, one row per (batch, line_no).
 
-    ``ledger`` holds the stored lines in a folder per micro-batch. Only the entries of the files in
-    this micro-batch are read, and its own folder is left out, so a retried micro-batch gives the
-    same rows."""
-    files = [r.batch for r in batch.select("batch").distinct().collect()]  # a few per trigger
-    stored = read_stored(batch.sparkSession, ledger, LINE_SCHEMA, batch_id).where(F.col("batch").isin(files))
+    ``tables`` hold the stored lines in a folder per micro-batch. Only lines between the first and
+    last file name in this micro-batch are read, and its own folders are left out, so a retried
+    micro-batch gives the same rows. A stream starts with adaptive execution off; here it is
+    turned on, so that a small micro-batch runs in few tasks and writes few files."""
+    batch.sparkSession.conf.set("spark.sql.adaptive.enabled", True)
+    names = batch.agg(F.min("batch").alias("first"), F.max("batch").alias("last")).first()
+    stored = reduce(DataFrame.unionByName, [read_stored(batch.sparkSession, t, LINE_SCHEMA, batch_id) for t in tables])
+    stored = stored.where(F.col("batch").between(names["first"], names["last"]))
     fresh = batch.dropDuplicates(["batch", "line_no"]).join(stored, ["batch", "line_no"], "left_anti")
-    fresh = fresh.select(batch.columns)
-    store_once(fresh.select("batch", "line_no"), ledger, batch_id)
-    return fresh
+    return fresh.select(batch.columns)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -77,7 +80,7 @@ def dedup_to_files(spark: SparkSession, landing_dir: str, out_dir: str, checkpoi
                    files_per_trigger: int | None = None) -> DataFrame:
     """Stream the landed feed's first copies into Parquet, a folder per micro-batch, and read it back."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        store_once(first_copies(batch, batch_id, f"{out_dir}_ledger"), out_dir, batch_id)
+        store_once(first_copies(batch, batch_id, out_dir), out_dir, batch_id)
 
     q = (
         read_feed_stream(spark, landing_dir, files_per_trigger)
@@ -92,11 +95,12 @@ def dedup_to_files(spark: SparkSession, landing_dir: str, out_dir: str, checkpoi
 
 def batch_writer(out_dir: str):
     """The function that stores a micro-batch's first copies as typed rows and quarantined lines."""
+    rows, quarantine = f"{out_dir}/feed_rows", f"{out_dir}/quarantine"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = FD.check_feed(first_copies(batch, batch_id, f"{out_dir}_ledger"))
-        checked.persist()
-        store_once(FD.passing_rows(checked), f"{out_dir}/feed_rows", batch_id)
-        store_once(FD.failing_rows(checked), f"{out_dir}/quarantine", batch_id)
+        checked = FD.check_feed(first_copies(batch, batch_id, rows, quarantine)).persist()
+        store_once(FD.passing_rows(checked), rows, batch_id)
+        store_once(FD.failing_rows(checked), quarantine, batch_id)
         checked.unpersist()
 
     return write
