@@ -11,9 +11,7 @@ row order used by the order-dependent features is
 with ``txkey, split`` as tie-break, so equal times never leave an order open.
 
 ``transaction_features`` adds all thirty at once with two shuffles of the
-transaction rows: every statistic is first gathered into one table keyed by
-holder, card and day and one keyed by holder, card, merchant and day, and
-each is joined once.
+transaction rows, by holder and by card, and windows inside them.
 """
 
 from __future__ import annotations
@@ -253,53 +251,71 @@ def add_described_counts(df: DataFrame) -> DataFrame:
     return out
 
 
-def _join_stats_into(units: DataFrame, source: DataFrame, specs) -> DataFrame:
-    for keys, aggs in _merge_by_key(specs):
-        stats = source.groupBy(*keys).agg(*[e.alias(n) for n, e in aggs.items()])
-        units = units.join(stats, keys, "left")
-    return units
+def _add_holder_features(df: DataFrame, tie: Sequence[str]) -> DataFrame:
+    """The features that compare a holder's cards and merchants, on rows gathered by holder."""
+    seen = F.struct("cano", "locdt")
+    merchant_week = Window.partitionBy("chid", "week", "mchno")
+    week = Window.partitionBy("chid", "week")
+    in_order = week.orderBy("cano", "locdt", "loctm", *tie)
+    # In holder order a card-week's last row is followed by the first day of the next card.
+    next_day = F.when(F.lead("cano").over(in_order) != F.col("cano"), F.lead("locdt").over(in_order))
+    rows = df.repartition("chid").withColumn("week", week_end("locdt"))
+    rows = rows.withColumns({
+        "locdt_head": F.min(seen).over(merchant_week)["locdt"],
+        "locdt_tail": F.max(seen).over(merchant_week)["locdt"],
+        "same_chid_week_separate_trade_number": _count().over(week),
+    })
+    rows = rows.withColumn("_next_day", next_day)
+    rows = rows.withColumn("_card", F.dense_rank().over(Window.partitionBy("chid").orderBy("cano")))
+    return rows.select(
+        *df.columns, "locdt_head", "locdt_tail", "same_chid_week_separate_trade_number",
+        F.when(F.col("_next_day") > F.col("locdt"), F.col("_next_day")).alias("next_card_min"),
+        F.max("_card").over(Window.partitionBy("chid")).cast("long").alias("number_of_unique_cards_owned"),
+    )
+
+
+def _add_card_features(df: DataFrame, tie: Sequence[str]) -> DataFrame:
+    """The features of a card's own transactions, on rows gathered by card."""
+    card = Window.partitionBy("cano")
+    rows = add_time_columns(df.repartition("cano"))
+    holder_week = Window.partitionBy("cano", "week", "chid")
+    rows = rows.withColumns({
+        "cano_last_trans_locdt": F.max("locdt").over(holder_week),
+        "same_chid_cano_week_min_locdt": F.min("locdt").over(holder_week),
+    })
+    for keys, stats in _merge_by_key(_frequency_stats() + _amount_stats()):
+        if keys[0] == "cano" and len(keys) > 1:
+            rows = rows.withColumns({name: e.over(Window.partitionBy(*keys)) for name, e in stats.items()})
+    # A card's distinct codes are few, however often it is used.
+    distinct = {"number_of_mcc_per_cano": "mcc", "same_cano_separate_city_nunique": "scity",
+                "same_cano_separate_country_nunique": "stocn"}
+    counts = {"mcc_frequency_per_cano": "mcc", "same_cano_separate_city_count": "scity",
+              "same_cano_separate_country_count": "stocn"}
+    rows = rows.withColumns(
+        {name: F.count(c).over(card) for name, c in counts.items()}
+        | {name: F.size(F.collect_set(c).over(card)).cast("long") for name, c in distinct.items()}
+    )
+    rows = previous_difference(
+        rows, ["cano", "week"], _card_order(tie), "global_time", "same_cano_week_separate_trans_diff")
+    return running_index(rows, ["cano", "mchno"], ["week", *_card_order(tie)], "cano_mchno_index")
 
 
 def transaction_features(df: DataFrame, tie: Sequence[str] = TIE_BREAK) -> DataFrame:
     """Add all thirty behavioural features to every row.
 
-    Statistics keyed by holder, card, merchant or week are aggregated (with
-    map-side combining) and gathered into two unit tables; the transaction
-    rows are shuffled twice, once per unit table, and the two order-dependent
-    features reuse those partitionings.
+    Most cards have hardly more than one transaction a day, so tables of
+    statistics would be as long as the transactions themselves.  The rows are
+    therefore shuffled twice, by holder and by card, and every feature is a
+    window inside one of the two: nothing else is shuffled or joined.  A task
+    holds whole cards or holders; Spark sorts them on disk if they are large.
     """
-    base = add_time_columns(df)
-
-    # Unit 1: one row per holder, card and day.
-    cw = card_week_table(base, tie)
-    day_units = base.groupBy("chid", "cano", "locdt").agg(F.first("week").alias("week"))
-    day_units = day_units.join(cw, ["chid", "cano", "week"], "left")
-    day_specs = [
-        s for s in _frequency_stats() + _distinct_stats() + _amount_stats() + _geo_stats()
-        if set(s[0]) <= {"chid", "cano", "locdt", "week"}
-    ]
-    day_units = _join_stats_into(day_units, base, day_specs).drop("week")
-
-    rows = base.join(day_units, ["chid", "cano", "locdt"], "left")
-    rows = rows.select("*", *_handover_columns(tie), *_bounds_columns())
-    rows = rows.drop("_last_row", "_next_card_min")
-    rows = add_time_since_previous(rows, tie)
-
-    # Unit 2: one row per holder, card, merchant and day.
-    merchant_units = base.groupBy("chid", "cano", "mchno", "locdt").agg(
-        F.first("week").alias("week")
-    )
-    span = merchant_span_table(base, tie).drop("rows")
-    merchant_units = merchant_units.join(span, ["chid", "mchno", "week"], "left")
-    merchant_specs = [s for s in _frequency_stats() if s[0] == ["cano", "mchno"]]
-    merchant_units = _join_stats_into(merchant_units, base, merchant_specs).drop("week")
-
-    rows = rows.join(merchant_units, ["chid", "cano", "mchno", "locdt"], "left")
-    rows = rows.withColumn(
-        "same_chid_mchno_separate_trans_locdt_diff", F.col("locdt_tail") - F.col("locdt_head")
+    rows = _add_card_features(_add_holder_features(df, tie), tie)
+    gap = F.col("cano_last_trans_locdt") - F.col("next_card_min")
+    return rows.select(
+        "*", *_bounds_columns(),
+        F.coalesce(gap, F.lit(0)).alias("same_chid_cano_week_separate_trans_locdt_diff"),
+        (F.col("locdt_tail") - F.col("locdt_head")).alias("same_chid_mchno_separate_trans_locdt_diff"),
     )
-    rows = add_merchant_sequence(rows, tie)
-    return rows
 
 
 def add_card_velocity(df: DataFrame, seconds: int = 86400) -> DataFrame:

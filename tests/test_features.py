@@ -49,3 +49,8 @@ def test_all_features_at_once_equal_the_single_jobs(spark, request, folder):
             found |= set(single[2:])
     rows.unpersist()
     assert found == set(S.DERIVED_FEATURES)
+
+
+def test_all_features_shuffle_the_transactions_twice(spark, sf001):
+    plan = transaction_features(union_all(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
