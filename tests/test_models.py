@@ -84,6 +84,18 @@ def test_small_two_stage_laws(spark, sf001, tmp_path):
     assert set(again) == set(first)
 
 
+def test_only_labelled_rows_of_other_files_are_matched_by_key(spark):
+    """Training rows keep their role even without a key list, so they need no shuffle."""
+    features = [f"cast(1 as {'boolean' if c in S.FLAGS else 'int'}) as {c}" for c in S.MODEL_FEATURES]
+    table = spark.createDataFrame(
+        [("a", "train", 1), ("b", "train", None), ("c", "val", 0), ("d", "val", 1), ("e", "val", 0), ("f", "test", None)],
+        "txkey string, split string, label int").selectExpr("*", *features)
+    keys = lambda *names: spark.createDataFrame([(n,) for n in names], "txkey string")
+    rows = MQ.model_inputs_of(table, keys("c"), keys("d"))
+    assert {r.txkey: r.role for r in rows.collect()} == {
+        "a": "train", "b": "test", "c": "train", "d": "val", "e": "unused", "f": "test"}
+
+
 def test_two_stage_reports_roles(spark, odd, tmp_path):
     """Unlabelled rows of the training file are scored by the second stage as test rows."""
     out = MQ.two_stage(spark, odd, str(tmp_path / "run"), SMALL).persist()
