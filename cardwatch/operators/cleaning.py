@@ -3,7 +3,7 @@
 Every fill value that depends on the data (rare codes, modes) comes from a
 small aggregate that is joined back, never from a window over the fact table
 keyed by a low-cardinality column such as a country.  The aggregate and its
-use are apart, so a job can store the small table first: Spark then knows its
+use are apart, and the small table is stored first: Spark then knows its
 size and broadcasts it instead of shuffling the transactions by country.
 Fills never change a non-null value.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.hashing import stable_choice
 from cardwatch.operators.relational import attach_totals, mode_table, value_counts
+from cardwatch.session import written
 
 
 def rare_values(df: DataFrame, col: str, min_count: int) -> DataFrame:
@@ -34,7 +35,7 @@ def recode_values(df: DataFrame, col: str, rare: DataFrame, other: int = -1) ->
 
 def bucket_rare(df: DataFrame, col: str, min_count: int, other: int = -1) -> DataFrame:
     """Recode values of ``col`` seen strictly fewer than ``min_count`` times to ``other``."""
-    return recode_values(df, col, rare_values(df, col, min_count), other)
+    return recode_values(df, col, written(rare_values(df, col, min_count), "rare_values"), other)
 
 
 def rare_pairs(df: DataFrame, col: str, by: str, min_share: float) -> DataFrame:
@@ -64,7 +65,7 @@ def recode_pairs(df: DataFrame, col: str, by: str, rare: DataFrame) -> DataFrame
 def bucket_rare_within(df: DataFrame, col: str, by: str, min_share: float) -> DataFrame:
     """Recode a value of ``col`` holding under ``min_share`` of its group's rows
     to the group's 'other' code ``-by - 1``; other rows are unchanged."""
-    return recode_pairs(df, col, by, rare_pairs(df, col, by, min_share))
+    return recode_pairs(df, col, by, written(rare_pairs(df, col, by, min_share), "rare_pairs"))
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str], where=None) -> DataFrame:
@@ -104,10 +105,10 @@ def fill_group_mode(df: DataFrame, col: str, by: str, modes: DataFrame | None =
     """Replace nulls of ``col`` with the most frequent non-null value of the
     row's ``by`` group (ties: lowest).
 
-    ``modes`` holds ``by`` and ``mode`` (default: counted over ``df``).  Nulls
-    stay null when the group key is null or the group has no value.
+    ``modes`` holds ``by`` and ``mode`` (default: counted over ``df`` and
+    stored).  Nulls stay null when the group key is null or the group has no value.
     """
-    modes = mode_table(df, col, by) if modes is None else modes
+    modes = written(mode_table(df, col, by), "group_modes") if modes is None else modes
     looked_up = modes.select(F.col(by).alias("_g"), F.col("mode").alias("_fill"))
     joined = df.join(looked_up, df[by] == looked_up["_g"], "left")
     filled = F.coalesce(F.col(col), F.col("_fill"))

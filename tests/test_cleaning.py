@@ -105,3 +105,15 @@ def test_unlabelled_training_rows_stay(spark, odd):
     cleaned = Q.clean_transactions(spark, odd).where("split = 'train' and label is null")
     assert raw.where("mcc is null or stocn is null").count() > 0
     assert cleaned.count() == raw.count()
+
+
+@pytest.mark.parametrize("name", ["fill_group_mode", "fill_city_mode", "bucket_rare", "bucket_rare_within"])
+def test_lookups_never_shuffle_the_transactions(spark, sf001, name):
+    """Most transactions are of one country, so a shuffle by country would gather them in one task."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    try:
+        plan = getattr(Q, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
