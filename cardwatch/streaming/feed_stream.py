@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch import schema as S
 from cardwatch.plans.feed_queries import latest_versions
-from cardwatch.session import attempt, finished
+from cardwatch.session import attempt, finished, written
 from cardwatch.sources import feed as FD
 
 LINE_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.StructField("line_no", T.LongType())])
@@ -94,14 +94,16 @@ def dedup_to_files(spark: SparkSession, landing_dir: str, out_dir: str, checkpoi
 
 
 def batch_writer(out_dir: str):
-    """The function that stores a micro-batch's first copies as typed rows and quarantined lines."""
+    """The function that stores a micro-batch's first copies as typed rows and quarantined lines.
+
+    The checked lines are stored first, so each line is parsed once. Cached instead, they would stay in
+    as many parts as a shuffle has, and each part would add a file to both tables in every micro-batch."""
     rows, quarantine = f"{out_dir}/feed_rows", f"{out_dir}/quarantine"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = FD.check_feed(first_copies(batch, batch_id, rows, quarantine)).persist()
+        checked = written(FD.check_feed(first_copies(batch, batch_id, rows, quarantine)), "checked_lines")
         store_once(FD.passing_rows(checked), rows, batch_id)
         store_once(FD.failing_rows(checked), quarantine, batch_id)
-        checked.unpersist()
 
     return write
 

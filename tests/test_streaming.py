@@ -47,3 +47,16 @@ def test_many_small_files_take_one_micro_batch(spark, tmp_path):
     # The lines have no key, so all of them are quarantined, in one folder.
     assert len(finished(spark, f"{out}/quarantine/batch_id=*/try-*")) == 1
     assert FS.read_ingested(spark, out)[1].count() == 6
+
+
+def test_a_small_micro_batch_adds_one_file_to_each_table(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    names = S.feed_text_schema().names
+    # Made-up lines: those without a key are quarantined.
+    lines = [{"batch": "a", "line_no": n, "ingest_ts": datetime(2025, 5, 1), "txkey": f"k{n}" if n % 2 else None,
+              "locdt": "60", "loctm": "91730"} for n in range(80)]
+    spark.createDataFrame([tuple(r.get(c) for c in names) for r in lines], S.feed_text_schema()).write.parquet(landing)
+    FS.ingest_stream(spark, landing, out, checkpoint)
+    for table in FS.read_ingested(spark, out):
+        assert table.count() == 40
+        assert len(table.inputFiles()) == 1
