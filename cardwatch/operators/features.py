@@ -16,6 +16,7 @@ transaction rows, by holder and by card, and windows inside them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -26,6 +27,8 @@ from cardwatch.operators.relational import attach, group_endpoints
 from cardwatch.operators.sequence import next_group_start, previous_difference, running_index
 
 TIE_BREAK = ("txkey", "split")
+# Transactions that one task sorts at a time, about 100 MB with all features.
+ROWS_PER_TASK = 200_000
 
 
 def add_time_columns(df: DataFrame, day: str = "locdt", clock: str = "loctm") -> DataFrame:
@@ -251,7 +254,7 @@ def add_described_counts(df: DataFrame) -> DataFrame:
     return out
 
 
-def _add_holder_features(df: DataFrame, tie: Sequence[str]) -> DataFrame:
+def _add_holder_features(df: DataFrame, tie: Sequence[str], tasks: int) -> DataFrame:
     """The features that compare a holder's cards and merchants, on rows gathered by holder."""
     seen = F.struct("cano", "locdt")
     merchant_week = Window.partitionBy("chid", "week", "mchno")
@@ -259,7 +262,7 @@ def _add_holder_features(df: DataFrame, tie: Sequence[str]) -> DataFrame:
     in_order = week.orderBy("cano", "locdt", "loctm", *tie)
     # In holder order a card-week's last row is followed by the first day of the next card.
     next_day = F.when(F.lead("cano").over(in_order) != F.col("cano"), F.lead("locdt").over(in_order))
-    rows = df.repartition("chid").withColumn("week", week_end("locdt"))
+    rows = df.repartition(tasks, "chid").withColumn("week", week_end("locdt"))
     rows = rows.withColumns({
         "locdt_head": F.min(seen).over(merchant_week)["locdt"],
         "locdt_tail": F.max(seen).over(merchant_week)["locdt"],
@@ -274,10 +277,10 @@ def _add_holder_features(df: DataFrame, tie: Sequence[str]) -> DataFrame:
     )
 
 
-def _add_card_features(df: DataFrame, tie: Sequence[str]) -> DataFrame:
+def _add_card_features(df: DataFrame, tie: Sequence[str], tasks: int) -> DataFrame:
     """The features of a card's own transactions, on rows gathered by card."""
     card = Window.partitionBy("cano")
-    rows = add_time_columns(df.repartition("cano"))
+    rows = add_time_columns(df.repartition(tasks, "cano"))
     holder_week = Window.partitionBy("cano", "week", "chid")
     rows = rows.withColumns({
         "cano_last_trans_locdt": F.max("locdt").over(holder_week),
@@ -308,8 +311,12 @@ def transaction_features(df: DataFrame, tie: Sequence[str] = TIE_BREAK) -> DataF
     therefore shuffled twice, by holder and by card, and every feature is a
     window inside one of the two: nothing else is shuffled or joined.  A task
     holds whole cards or holders; Spark sorts them on disk if they are large.
+
+    Each window sorts its task's rows again.  The rows are counted first, so that
+    the number of tasks grows with them and these sorts stay in memory.
     """
-    rows = _add_card_features(_add_holder_features(df, tie), tie)
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / ROWS_PER_TASK))
+    rows = _add_card_features(_add_holder_features(df, tie, tasks), tie, tasks)
     gap = F.col("cano_last_trans_locdt") - F.col("next_card_min")
     return rows.select(
         "*", *_bounds_columns(),

@@ -6,6 +6,7 @@ import pytest
 
 from cardwatch.plans import feature_queries as Q
 from cardwatch import schema as S
+from cardwatch.operators import features
 from cardwatch.operators.features import transaction_features
 from cardwatch.plans import query_sql
 from cardwatch.plans.transactions import union_all
@@ -54,3 +55,12 @@ def test_all_features_at_once_equal_the_single_jobs(spark, request, folder):
 def test_all_features_shuffle_the_transactions_twice(spark, sf001):
     plan = transaction_features(union_all(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
+def test_tasks_grow_with_the_transactions(spark, tiny, monkeypatch):
+    """A task that sorts too many rows at a time would spill them to disk."""
+    rows = union_all(spark, tiny)
+    monkeypatch.setattr(features, "ROWS_PER_TASK", rows.count() // 20)
+    found = transaction_features(rows)
+    assert found.rdd.getNumPartitions() >= 20
+    assert found.count() == rows.count()
